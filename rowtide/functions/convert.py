@@ -108,3 +108,16 @@ def decode_declared(text: Column | str, data_type: str, encoding: str | None) ->
 def expected_label(data_type: str, encoding: str | None) -> str:
     """How a declared column is described in reports: type, then encoding."""
     return f"{data_type} {encoding}" if encoding else data_type
+
+
+def utc_literal(moment) -> Column:
+    """A timestamp literal for a ``datetime``; naive values are taken as UTC.
+
+    (A naive ``datetime`` literal would otherwise be read in the Python
+    process's local zone.)
+    """
+    from datetime import timezone
+
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=timezone.utc)
+    return F.lit(moment)
