@@ -16,7 +16,7 @@ from rowtide.functions.convert import (
 )
 from rowtide.operators import state as st
 from rowtide.operators.rows import JOB_COLUMNS, typed_job_columns
-from rowtide.plans.common import decoded, distinct
+from rowtide.plans.common import CURRENT_STATE_SQL, DECODED_RECORDS_SQL, decoded, distinct, iso_sql
 from rowtide.plans.state import PERIOD_END, PERIOD_START
 
 JOB_TABLE = "ops.job"
@@ -167,3 +167,26 @@ def predict_job_failure(spark: SparkSession, tables_dir: str,
     return scored.select(
         "id", vector_to_array("probability")[1].cast("double").alias("p_failed"), "label"
     )
+
+
+#: Reference SQL (DuckDB): distinct job updates by before and after state.
+STATE_TRANSITIONS_SQL = DECODED_RECORDS_SQL + """
+SELECT envelope ->> '$.before.state' AS from_state, envelope ->> '$.after.state' AS to_state,
+       count(*) AS transitions
+FROM distinct_changes
+WHERE table_name = 'ops.job' AND op = 'u'
+  AND (envelope ->> '$.before.state') IS DISTINCT FROM (envelope ->> '$.after.state')
+GROUP BY ALL
+"""
+
+#: Reference SQL (DuckDB): run time of each finished current job.
+JOB_DURATIONS_SQL = CURRENT_STATE_SQL + f"""
+SELECT TRY_CAST(image ->> '$.id' AS INTEGER) AS id, image ->> '$.dag_id' AS dag_id,
+       image ->> '$.state' AS state, image ->> '$.hostname' AS hostname,
+       (epoch_us({iso_sql("(image ->> '$.end_date')")}) - epoch_us({iso_sql("(image ->> '$.start_date')")}))
+         / 1e6 AS duration_s
+FROM current_rows
+WHERE table_name = 'ops.job' AND (image ->> '$.state') IN ('success', 'failed', 'shutdown')
+  AND {iso_sql("(image ->> '$.start_date')")} IS NOT NULL
+  AND {iso_sql("(image ->> '$.end_date')")} IS NOT NULL
+"""

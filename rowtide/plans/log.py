@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators import filters, records
 from rowtide.operators.envelope import NATURAL_KEY
-from rowtide.plans.common import changes, decoded, distinct, messages
+from rowtide.plans.common import DECODED_RECORDS_SQL, changes, decoded, distinct, messages
 from rowtide.sources.topics import MESSAGE_COLUMNS
 from rowtide.sources.topics import replay_topic as replay
 
@@ -155,3 +155,70 @@ def transaction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("commit_ts").alias("last_commit"),
         F.max(F.col("transaction")["total_order"].try_cast("bigint")).alias("max_total_order"),
     )
+
+
+
+
+#: Reference SQL (DuckDB): per topic partition record counts and ranges.
+TOPIC_SUMMARY_SQL = """
+SELECT topic, "partition", count(*) AS records, count(DISTINCT "offset") AS distinct_offsets,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones
+FROM topic_messages GROUP BY topic, "partition"
+"""
+
+#: Reference SQL (DuckDB): offsets carried by more than one row.
+DUPLICATE_RECORDS_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM topic_messages GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+#: Reference SQL (DuckDB): holes between consecutive distinct offsets.
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM (SELECT topic, "partition", "offset",
+             lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages))
+WHERE nxt > "offset" + 1
+"""
+
+#: Reference SQL (DuckDB): the orders topic from its earliest record.
+REPLAY_TOPIC_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM topic_messages WHERE topic = 'mysqlsrv.shop.orders'
+"""
+
+#: Reference SQL (DuckDB): capture and delivery lag per topic.
+CAPTURE_LAG_BY_TOPIC_SQL = DECODED_RECORDS_SQL + """
+SELECT topic, count(*) AS records,
+       avg(ts_ms - commit_ms) AS avg_capture_lag_ms, max(ts_ms - commit_ms) AS max_capture_lag_ms,
+       avg(epoch_ms("timestamp") - ts_ms) AS avg_delivery_lag_ms,
+       max(epoch_ms("timestamp") - ts_ms) AS max_delivery_lag_ms
+FROM changes WHERE op <> 'r' GROUP BY topic
+"""
+
+#: Reference SQL (DuckDB): distinct changes per table, commit hour and op.
+CHANGES_PER_TABLE_HOUR_SQL = DECODED_RECORDS_SQL + """
+SELECT table_name, date_trunc('hour', commit_ts) AS hour, op, count(*) AS changes
+FROM distinct_changes GROUP BY ALL
+"""
+
+#: Reference SQL (DuckDB): size, tables and span of each transaction.
+TRANSACTION_SUMMARY_SQL = DECODED_RECORDS_SQL + """
+SELECT transaction_id, count(*) AS changes, list_sort(list(DISTINCT table_name)) AS tables,
+       min(commit_ts) AS first_commit, max(commit_ts) AS last_commit,
+       max(TRY_CAST(envelope ->> '$.transaction.total_order' AS BIGINT)) AS max_total_order
+FROM distinct_changes WHERE json_type(envelope, '$.transaction') = 'OBJECT'
+GROUP BY transaction_id
+"""
+
+#: Reference SQL (DuckDB): envelope metadata of every change record.
+CHANGE_METADATA_SQL = DECODED_RECORDS_SQL + """
+SELECT topic, "partition", "offset", op, make_timestamp(ts_ms * 1000) AS capture_ts, commit_ts,
+       envelope ->> '$.source.name' AS server, envelope ->> '$.source.db' AS db,
+       envelope ->> '$.source.table' AS table_name, envelope ->> '$.source.snapshot' AS snapshot,
+       binlog_file, binlog_pos, binlog_row, envelope ->> '$.source.gtid' AS gtid,
+       envelope ->> '$.source.query' AS query, transaction_id
+FROM changes
+"""
