@@ -32,8 +32,18 @@ def compaction_plan(df: DataFrame, partition_by: list[str], target_bytes: int =
 
 
 def compact(df: DataFrame, output: str, partition_by: list[str], target_bytes: int = TARGET_FILE_BYTES,
-            fmt: str = "parquet") -> None:
-    """Rewrite ``df`` (a file-backed table) into ``output`` with few, large files."""
-    planned = compaction_plan(df, partition_by, target_bytes)
-    (planned.repartition(*[F.col(c) for c in partition_by], F.col("_slot")).drop("_slot")
-     .write.mode("errorifexists").partitionBy(*partition_by).format(fmt).save(output))
+            fmt: str = "parquet", max_writers: int = 100_000) -> None:
+    """Rewrite ``df`` (a file-backed table) into ``output`` with few, large files.
+
+    The shuffle gets one reducer per output file (capped at
+    ``max_writers``); an explicit count keeps adaptive execution from
+    merging many small output partitions into a handful of writer tasks.
+    """
+    planned = compaction_plan(df, partition_by, target_bytes).cache()
+    try:
+        slots = planned.select(*partition_by, "_slot").distinct().count()
+        writers = max(df.sparkSession.sparkContext.defaultParallelism, min(slots, max_writers))
+        (planned.repartition(writers, *[F.col(c) for c in partition_by], F.col("_slot")).drop("_slot")
+         .write.mode("errorifexists").partitionBy(*partition_by).format(fmt).save(output))
+    finally:
+        planned.unpersist()

@@ -74,15 +74,26 @@ def start_landing(
     partition_by: list[str] = PARTITION_COLUMNS,
     trigger: dict | None = None,
     max_records_per_file: int | None = None,
+    writers_per_partition: int | None = None,
 ) -> StreamingQuery:
     """Start an append query writing ``rows`` as partitioned files.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default,
     ``{"availableNow": True}``, processes everything available in bounded
     batches and stops, which suits backfills and scheduled runs.
+
+    By default every input task writes its own rows, which suits live
+    micro-batches (each covers few hours, and a shuffle would funnel a
+    batch's single hour into one task).  A backfill spans many hours per
+    input task; ``writers_per_partition=k`` then hash-distributes rows by
+    (partition, salt in 0..k-1), so writers run in parallel and each hour
+    gets at most ``k`` files per batch.
     """
     spark = rows.sparkSession
     ensure_sink_owns_checkpoint(spark, output, checkpoint)
+    if writers_per_partition:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(writers_per_partition))
+        rows = rows.repartition(*[F.col(c) for c in partition_by], salt)
     writer = (
         rows.writeStream.format(fmt)
         .outputMode("append")
@@ -115,6 +126,7 @@ def land_changes(
     on_empty: str = "keep",
     fmt: str = "parquet",
     trigger: dict | None = None,
+    writers_per_partition: int | None = None,
 ) -> None:
     """Run the landing job once over the available input (the whole pipeline).
 
@@ -123,7 +135,8 @@ def land_changes(
     records not landed before.
     """
     pin_utc(messages.sparkSession)
-    query = start_landing(job_rows(messages, on_empty), output, checkpoint, fmt=fmt, trigger=trigger)
+    query = start_landing(job_rows(messages, on_empty), output, checkpoint, fmt=fmt, trigger=trigger,
+                          writers_per_partition=writers_per_partition)
     if trigger and "processingTime" in trigger:
         run_to_completion(query)
     else:
