@@ -129,10 +129,11 @@ def predict_job_failure(spark: SparkSession, tables_dir: str,
                         split: datetime = datetime(2024, 5, 1)) -> DataFrame:
     """Score jobs starting after ``split`` for failure, learning from earlier ones.
 
-    Features are only facts known at start: dag, job type, host, executor
-    class, and the UTC hour and weekday of the start.  A logistic
-    regression over one-hot features is fitted with Spark ML, which trains
-    with distributed gradient aggregation.
+    Features are only facts known at start: the DAG family (the leading
+    word of ``dag_id``; raw ids are too many and too rare to learn from),
+    job type, host, executor class, and the UTC hour and weekday of the
+    start.  A logistic regression over one-hot features is fitted with
+    Spark ML, which trains with distributed gradient aggregation.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -142,7 +143,7 @@ def predict_job_failure(spark: SparkSession, tables_dir: str,
         F.col("state").isin("success", "failed") & F.col("start_date").isNotNull()
     ).select(
         "id", "start_date",
-        F.coalesce(F.col("dag_id"), F.lit("<none>")).alias("dag"),
+        F.coalesce(F.nullif(F.regexp_extract("dag_id", "^([A-Za-z]+)", 1), F.lit("")), F.lit("<none>")).alias("dag"),
         F.coalesce(F.col("job_type"), F.lit("<none>")).alias("jtype"),
         F.coalesce(F.col("hostname"), F.lit("<none>")).alias("host"),
         F.coalesce(F.col("executor_class"), F.lit("<none>")).alias("executor"),
