@@ -74,13 +74,32 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def row_key_json(key: Column | str = "key") -> Column:
-    """The record's row key as compact JSON, schema wrapper removed.
+    """The record's row key as compact JSON, schema wrapper removed (expression form).
 
     Wrapped and bare forms of one key give the same text (member order kept).
+    :func:`with_row_key` computes the same value with each parse run once.
     """
     return unwrap_object(compact_json(decoded_text(key)))
 
 
+def with_row_key(df: DataFrame, key: str = "key", out: str = "row_key") -> DataFrame:
+    """Add the compact row-key JSON, parsing the key text exactly twice per row.
+
+    Each parse result is materialised through a one-row generator, so the
+    later references to it do not re-run the JSON parser.
+    """
+    cols = df.columns
+    arr = F.from_json(F.concat(F.lit("["), decoded_text(key), F.lit("]")), "array<string>")
+    step = df.select("*", F.inline_outer(F.array(F.struct(arr.alias("_karr")))))
+    first = F.get(F.col("_karr"), 0)
+    whole = F.when((F.size("_karr") == 1) & F.startswith(first, F.lit("{")), first)
+    step = step.select(*cols, whole.alias("_kwhole"))
+    payload = F.from_json(F.col("_kwhole"), "struct<payload: string>").getField("payload")
+    step = step.select("*", F.inline_outer(F.array(F.struct(payload.alias("_kpayload")))))
+    unwrapped = F.when(F.startswith(F.col("_kpayload"), F.lit("{")), F.col("_kpayload")).otherwise(F.col("_kwhole"))
+    return step.select(*cols, unwrapped.alias(out))
+
+
 def with_change_fields(decoded: DataFrame) -> DataFrame:
     """Add the identity and position of each change.
 
@@ -91,16 +110,16 @@ def with_change_fields(decoded: DataFrame) -> DataFrame:
     ``ts_ms``, both as UTC timestamps.
     """
     src = F.col("source")
-    return decoded.select(
+    return with_row_key(decoded).select(
         "*",
         F.concat_ws(".", src["db"], src["table"]).alias("table_name"),
-        row_key_json("key").alias("row_key"),
         src["file"].alias("binlog_file"),
         src["pos"].try_cast("bigint").alias("binlog_pos"),
         src["row"].try_cast("int").alias("binlog_row"),
         src["ts_ms"].try_cast("bigint").alias("commit_ms"),
     ).select(
-        "*",
+        *[c for c in decoded.columns], "table_name", "row_key", "binlog_file", "binlog_pos", "binlog_row",
+        "commit_ms",
         millis_to_timestamp("commit_ms").alias("commit_ts"),
         millis_to_timestamp("ts_ms").alias("capture_ts"),
     )

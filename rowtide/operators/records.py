@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.operators.envelope import POSITION, row_key_json
+from rowtide.operators.envelope import POSITION, with_row_key
 from rowtide.operators.sequence import sequence
 from rowtide.sources.topics import MESSAGE_COLUMNS
 
@@ -82,9 +82,8 @@ def dedupe_republished(decoded: DataFrame) -> DataFrame:
     """
     src = F.col("source")
     is_change = F.col("op").isin("c", "u", "d", "r")
-    base = decoded.dropDuplicates(["topic", "partition", "offset"]).select(
-        *MESSAGE_COLUMNS, "tombstone", is_change.alias("_is_change"),
-        row_key_json("key").alias("row_key"),
+    base = with_row_key(decoded.dropDuplicates(["topic", "partition", "offset"])).select(
+        *MESSAGE_COLUMNS, "tombstone", is_change.alias("_is_change"), "row_key",
         F.when(is_change, F.struct(src["file"].alias("binlog_file"),
                                    src["pos"].try_cast("bigint").alias("binlog_pos"),
                                    src["row"].try_cast("int").alias("binlog_row"))).alias("_pos"),
