@@ -81,7 +81,7 @@ def dedupe_republished(decoded: DataFrame) -> DataFrame:
     smallest (partition, offset).
     """
     src = F.col("source")
-    is_change = F.col("op").isin("c", "u", "d", "r")
+    is_change = F.coalesce(F.col("op").isin("c", "u", "d", "r"), F.lit(False))
     base = with_row_key(decoded.dropDuplicates(["topic", "partition", "offset"])).select(
         *MESSAGE_COLUMNS, "tombstone", is_change.alias("_is_change"), "row_key",
         F.when(is_change, F.struct(src["file"].alias("binlog_file"),
