@@ -17,18 +17,25 @@ from pyspark.sql import functions as F
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def compaction_plan(df: DataFrame, partition_by: list[str], target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rows tagged with their output slot, ready to shuffle and write."""
-    with_file = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_size"))
-    sizes = with_file.groupBy(*partition_by, "_file").agg(F.first("_size").alias("_size")).groupBy(
-        *partition_by).agg(F.sum("_size").alias("_bytes"))
-    files = sizes.select(*partition_by, F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_bytes))).alias(
-        "_files"))
-    joined = with_file.join(files.withColumnsRenamed({c: f"_p_{c}" for c in partition_by}),
-                            [with_file[c].eqNullSafe(F.col(f"_p_{c}")) for c in partition_by], "left")
-    data_cols = [c for c in df.columns]
-    slot = F.pmod(F.xxhash64(*[F.col(c) for c in data_cols]), F.col("_files"))
-    return joined.select(*data_cols, slot.alias("_slot"))
+def files_per_partition(df: DataFrame, partition_by: list[str], target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Output file count of each partition, from the input files' sizes.
+
+    Only file metadata columns are read, one row per input file; the result
+    has one row per partition.
+    """
+    files = df.select(*partition_by, F.col("_metadata.file_path").alias("_file"),
+                      F.col("_metadata.file_size").alias("_size")).dropDuplicates([*partition_by, "_file"])
+    sizes = files.groupBy(*partition_by).agg(F.sum("_size").alias("_bytes"))
+    return sizes.select(*partition_by, F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_bytes))).cast(
+        "int").alias("_files"))
+
+
+def compaction_plan(df: DataFrame, files: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows tagged with their output slot within their partition."""
+    renamed = files.withColumnsRenamed({c: f"_p_{c}" for c in partition_by})
+    joined = df.join(renamed, [df[c].eqNullSafe(F.col(f"_p_{c}")) for c in partition_by], "left")
+    slot = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_files"))
+    return joined.select(*df.columns, slot.alias("_slot"))
 
 
 def compact(df: DataFrame, output: str, partition_by: list[str], target_bytes: int = TARGET_FILE_BYTES,
@@ -39,11 +46,12 @@ def compact(df: DataFrame, output: str, partition_by: list[str], target_bytes: i
     ``max_writers``); an explicit count keeps adaptive execution from
     merging many small output partitions into a handful of writer tasks.
     """
-    planned = compaction_plan(df, partition_by, target_bytes).cache()
+    files = files_per_partition(df, partition_by, target_bytes).persist()
     try:
-        slots = planned.select(*partition_by, "_slot").distinct().count()
-        writers = max(df.sparkSession.sparkContext.defaultParallelism, min(slots, max_writers))
+        slots = files.agg(F.sum("_files")).first()[0] or 1
+        writers = max(df.sparkSession.sparkContext.defaultParallelism, min(int(slots), max_writers))
+        planned = compaction_plan(df, files, partition_by)
         (planned.repartition(writers, *[F.col(c) for c in partition_by], F.col("_slot")).drop("_slot")
          .write.mode("errorifexists").partitionBy(*partition_by).format(fmt).save(output))
     finally:
-        planned.unpersist()
+        files.unpersist()
