@@ -58,22 +58,35 @@ def fold_state(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
 def maintain_current_state(messages: DataFrame, root: str, trigger: dict | None = None) -> DataFrame:
     """Keep every table's current state up to date while reading the topics.
 
-    After each micro-batch a new version of the state table is written;
-    restarting from the checkpoint resumes without loss or repeats.
-    Returns the live rows of the newest version.
+    The state table is partitioned by a hash bucket of the natural key; each
+    micro-batch folds its new changes into the buckets it touches and
+    replaces only those (dynamic partition overwrite), so a batch costs the
+    size of its buckets, not of the whole table.  Buckets carry the id of
+    the batch that wrote them, so a batch replayed after a failure skips
+    buckets it already rewrote.  Returns the live rows.
     """
     spark = messages.sparkSession
     pin_utc(spark)
-    state_root = f"{root}/state"
+    state_path = f"{root}/state"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = vt.latest_before(batch.sparkSession, state_root, batch_id)
-        vt.write_batch_version(fold_state(prev, batch), state_root, batch_id)
+        s = batch.sparkSession
+        tagged = batch.select("*", vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET))
+        touched = sorted(r[0] for r in tagged.select(vt.BUCKET).distinct().collect())
+        todo = vt.pending_buckets(s, state_path, touched, batch_id)
+        if not todo:
+            return
+        prev = vt.read_buckets(s, state_path, todo)
+        if prev is not None:
+            prev = prev.drop(vt.BUCKET)
+        fresh = tagged.where(F.col(vt.BUCKET).isin(todo)).drop(vt.BUCKET)
+        folded = fold_state(prev, fresh)
+        vt.overwrite_buckets(folded.select("*", vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET)), state_path, batch_id)
 
     q = (new_changes(messages).writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
          .trigger(**(trigger or {"availableNow": True})).start())
     _finish(q, trigger is None)
-    final = vt.latest(spark, state_root)
+    final = spark.read.parquet(state_path)
     return final.where(F.col("last_op") != "d").select(*STATE_COLUMNS)
 
 
@@ -139,29 +152,34 @@ def sessions_of(changes: DataFrame, gap_s: int = SESSION_GAP_S) -> DataFrame:
 def update_sessions(messages: DataFrame, root: str, gap_s: int = SESSION_GAP_S) -> DataFrame:
     """Session windows of each row's changes, kept exact under any batching.
 
-    New distinct changes are appended to a change log; sessions of the keys
-    a batch touched are recomputed from their log and replace the old ones,
-    so a late change that bridges two sessions merges them.
+    New distinct changes are appended to a change log partitioned by key
+    bucket and batch; sessions of the buckets a batch touched are recomputed
+    from those buckets' log and replace them, so a late change that bridges
+    two sessions merges them.  Work per batch is bounded by the touched
+    buckets, and a replayed batch rewrites the same partitions.
     """
     spark = messages.sparkSession
     pin_utc(spark)
-    log_root, table_root = f"{root}/log", f"{root}/sessions"
+    log_path, table_path = f"{root}/log", f"{root}/sessions"
     cols = [*NATURAL_KEY, *POSITION, "commit_ts"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        batch.select(*cols).write.mode("overwrite").parquet(f"{log_root}/batch={batch_id}")
-        log = s.read.parquet(log_root).where(F.col("batch") <= batch_id).drop("batch")
-        touched = batch.select(*NATURAL_KEY).distinct()
-        fresh = sessions_of(log.join(touched, NATURAL_KEY, "left_semi"), gap_s)
-        prev = vt.latest_before(s, table_root, batch_id)
-        merged = fresh if prev is None else prev.join(touched, NATURAL_KEY, "left_anti").unionByName(fresh)
-        vt.write_batch_version(merged, table_root, batch_id)
+        tagged = batch.select(*cols, vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET))
+        (tagged.select("*", F.lit(batch_id).alias("_log_batch")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(vt.BUCKET, "_log_batch").parquet(log_path))
+        touched = sorted(r[0] for r in tagged.select(vt.BUCKET).distinct().collect())
+        todo = vt.pending_buckets(s, table_path, touched, batch_id)
+        if not todo:
+            return
+        log = s.read.parquet(log_path).where(F.col(vt.BUCKET).isin(todo) & (F.col("_log_batch") <= batch_id))
+        fresh = sessions_of(log.drop("_log_batch", vt.BUCKET), gap_s)
+        vt.overwrite_buckets(fresh.select("*", vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET)), table_path, batch_id)
 
     q = (new_changes(messages).select(*cols).writeStream.foreachBatch(apply)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _finish(q)
-    return vt.latest(spark, table_root)
+    return spark.read.parquet(table_path).drop(vt.BUCKET, vt.BATCH)
 
 
 def quarantine_stream(messages: DataFrame, quarantine: str, decoded_out: str, checkpoint: str) -> None:

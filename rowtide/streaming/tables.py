@@ -8,7 +8,7 @@ version that finished (has ``_SUCCESS``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from rowtide.session import _hadoop_path
 
@@ -44,3 +44,54 @@ def latest(spark: SparkSession, root: str) -> DataFrame | None:
 
 def write_batch_version(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(version_path(root, batch_id))
+
+
+#: Key-hash buckets of streaming state tables; a batch rewrites only the
+#: buckets it touches.
+STATE_BUCKETS = 256
+BUCKET, BATCH = "_bucket", "_batch"
+
+
+def bucket_of(*cols: str) -> Column:
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(STATE_BUCKETS)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """True when a bucketed table has at least one bucket folder.
+
+    (Dynamic partition overwrites write no ``_SUCCESS`` marker at the root.)
+    """
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return False
+    return any(st.getPath().getName().startswith(f"{BUCKET}=") for st in fs.listStatus(p))
+
+
+def pending_buckets(spark: SparkSession, path: str, touched: list[int], batch_id: int) -> list[int]:
+    """Touched buckets not yet rewritten by this batch (a replayed batch skips them)."""
+    from pyspark.sql import functions as F
+
+    if not touched or not _exists(spark, path):
+        return touched
+    done = {r[0] for r in spark.read.parquet(path).where(F.col(BUCKET).isin(touched) & (F.col(BATCH) == batch_id))
+            .select(BUCKET).distinct().collect()}
+    return [b for b in touched if b not in done]
+
+
+def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFrame | None:
+    """Rows of the given buckets (folder pruning on the bucket column)."""
+    from pyspark.sql import functions as F
+
+    if not buckets or not _exists(spark, path):
+        return None
+    return spark.read.parquet(path).where(F.col(BUCKET).isin(buckets)).drop(BATCH)
+
+
+def overwrite_buckets(df: DataFrame, path: str, batch_id: int) -> None:
+    """Replace exactly the buckets present in ``df``, marking them with the batch."""
+    from pyspark.sql import functions as F
+
+    (df.select("*", F.lit(batch_id).alias(BATCH)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
