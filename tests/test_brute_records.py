@@ -1,6 +1,7 @@
 """Record-level queries against a plain-Python decoder of the same rows."""
 
 import datetime as dt
+import os
 from collections import defaultdict
 
 import pytest
@@ -10,20 +11,27 @@ from tests import pyref
 from tests.compare import rows_of
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tdir(request):
+    from tests.conftest import data_root
+
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def dec(sf001):
-    return [pyref.decode(r) for r in pyref.load(sf001)]
+def dec(tdir):
+    return [pyref.decode(r) for r in pyref.load(tdir)]
 
 
-def test_parse_envelopes(spark, sf001, dec):
-    got = log.parse_envelopes(spark, sf001).collect()
+def test_parse_envelopes(spark, tdir, dec):
+    got = log.parse_envelopes(spark, tdir).collect()
     want = [(d["topic"], d["partition"], d["offset"], d["tombstone"], d["corrupt"], d["wrapped"], d["op"],
              d["before"], d["after"], d["source"], d["ts_ms"],
              pyref.text_form(((d["env"] or {}).get("transaction") or {}).get("id"))) for d in dec]
     assert rows_of(got) == rows_of(want)
 
 
-def test_compacted_topic_view(spark, sf001, dec):
+def test_compacted_topic_view(spark, tdir, dec):
     latest, unkeyed = {}, set()
     for d in dec:
         row = (d["key"], d["value"], d["topic"], d["partition"], d["offset"], d["timestamp"], d["timestampType"])
@@ -34,10 +42,10 @@ def test_compacted_topic_view(spark, sf001, dec):
         if k not in latest or latest[k][4] < d["offset"]:
             latest[k] = row
     want = [r for r in latest.values() if r[1] is not None] + list(unkeyed)
-    assert rows_of(log.compacted_topic_view(spark, sf001).collect()) == rows_of(want)
+    assert rows_of(log.compacted_topic_view(spark, tdir).collect()) == rows_of(want)
 
 
-def test_dedupe_republished(spark, sf001, dec):
+def test_dedupe_republished(spark, tdir, dec):
     uniq = {(d["topic"], d["partition"], d["offset"]): d for d in dec}
     ordered = sorted(uniq.values(), key=lambda d: (d["partition"], d["offset"]))
     last_pos, ident_first = {}, {}
@@ -55,10 +63,10 @@ def test_dedupe_republished(spark, sf001, dec):
             ident_first[ident] = d
     want = [(d["key"], d["value"], d["topic"], d["partition"], d["offset"], d["timestamp"], d["timestampType"])
             for d in ident_first.values()]
-    assert rows_of(log.dedupe_republished(spark, sf001).collect()) == rows_of(want)
+    assert rows_of(log.dedupe_republished(spark, tdir).collect()) == rows_of(want)
 
 
-def test_republish_bursts(spark, sf001, dec):
+def test_republish_bursts(spark, tdir, dec):
     first = {}
     ch = [d for d in dec if pyref.is_change(d)]
     for d in ch:
@@ -69,10 +77,10 @@ def test_republish_bursts(spark, sf001, dec):
         if d["offset"] > first[(d["topic"], d["partition"], d["row_key"], d["pos"])]:
             agg[(d["topic"], d["partition"])].append(d["timestamp"])
     want = [(t, p, len(v), min(v), max(v)) for (t, p), v in agg.items()]
-    assert rows_of(log.republish_bursts(spark, sf001).collect()) == rows_of(want)
+    assert rows_of(log.republish_bursts(spark, tdir).collect()) == rows_of(want)
 
 
-def test_delete_audit(spark, sf001, dec):
+def test_delete_audit(spark, tdir, dec):
     tomb_max = defaultdict(lambda: -1)
     for d in dec:
         if d["tombstone"]:
@@ -85,11 +93,11 @@ def test_delete_audit(spark, sf001, dec):
             t = tomb_max[(d["topic"], d["partition"], d["row_key"])] > d["offset"]
             prev = found.get(ident)
             found[ident] = (d["table_name"], d["row_key"], d["commit_ts"], d["before"], t or (prev[4] if prev else False))
-    assert rows_of(state.delete_audit(spark, sf001).collect()) == rows_of(found.values())
+    assert rows_of(state.delete_audit(spark, tdir).collect()) == rows_of(found.values())
 
 
 @pytest.mark.parametrize("patterns", [None, ["sh.p", "audit"], []])
-def test_include_databases(spark, sf001, dec, patterns):
+def test_include_databases(spark, tdir, dec, patterns):
     import re
 
     pats = ["shop", "ops"] if patterns is None else patterns
@@ -98,10 +106,10 @@ def test_include_databases(spark, sf001, dec, patterns):
         db = (d["env"].get("source") or {}).get("db") if d["env"] is not None else d["topic"].split(".")[1] if d["topic"].count(".") else None
         if db is not None and any(re.fullmatch(p, db) for p in pats):
             want.append((d["key"], d["value"], d["topic"], d["partition"], d["offset"], d["timestamp"], d["timestampType"]))
-    assert rows_of(log.include_databases(spark, sf001, patterns).collect()) == rows_of(want)
+    assert rows_of(log.include_databases(spark, tdir, patterns).collect()) == rows_of(want)
 
 
-def test_decode_decimals(spark, sf001, dec):
+def test_decode_decimals(spark, tdir, dec):
     want = []
     for d in dec:
         if not pyref.is_change(d) or d["after"] is None:
@@ -110,10 +118,10 @@ def test_decode_decimals(spark, sf001, dec):
         if col and d["after"].get(col) is not None:
             raw = d["after"][col]
             want.append((d["topic"], d["partition"], d["offset"], col, raw, pyref.b64_decimal(raw)))
-    assert rows_of(shop.decode_decimals(spark, sf001).collect()) == rows_of(want)
+    assert rows_of(shop.decode_decimals(spark, tdir).collect()) == rows_of(want)
 
 
-def test_parse_timestamps_and_late_rows(spark, sf001, dec):
+def test_parse_timestamps_and_late_rows(spark, tdir, dec):
     import re
 
     iso = re.compile(r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})")
@@ -146,11 +154,11 @@ def test_parse_timestamps_and_late_rows(spark, sf001, dec):
             idv = d["after"].get("id")
             late.append((d["topic"], d["partition"], d["offset"], int(idv) if idv and idv.lstrip("-").isdigit() else None,
                          start, cap, (cap - start).total_seconds() / 3600))
-    assert rows_of(jobs.parse_timestamps(spark, sf001).collect()) == rows_of(want)
-    assert rows_of(jobs.late_landed_rows(spark, sf001).collect()) == rows_of(late)
+    assert rows_of(jobs.parse_timestamps(spark, tdir).collect()) == rows_of(want)
+    assert rows_of(jobs.late_landed_rows(spark, tdir).collect()) == rows_of(late)
 
 
-def test_infer_row_schema(spark, sf001, dec):
+def test_infer_row_schema(spark, tdir, dec):
     import json
     from decimal import Decimal
 
@@ -184,11 +192,11 @@ def test_infer_row_schema(spark, sf001, dec):
                 e[3] = ts if e[3] is None else min(e[3], ts)
                 e[4] = ts if e[4] is None else max(e[4], ts)
     want = [(t, c, sorted(e[0]), e[1] or e[2] < images[t], e[3], e[4]) for (t, c), e in info.items()]
-    assert rows_of(schema.infer_row_schema(spark, sf001).collect()) == rows_of(want)
+    assert rows_of(schema.infer_row_schema(spark, tdir).collect()) == rows_of(want)
     del json
 
 
-def test_zombie_jobs(spark, sf001, dec):
+def test_zombie_jobs(spark, tdir, dec):
     as_of = dt.datetime(2024, 5, 31)
     latest = {}
     for d in pyref.distinct_changes(dec):
@@ -209,4 +217,4 @@ def test_zombie_jobs(spark, sf001, dec):
         if hb is None or silent > 300:
             a = d["after"]
             want.append((int(a["id"]), a.get("job_type"), a.get("hostname"), hb, silent))
-    assert rows_of(jobs.zombie_jobs(spark, sf001).collect()) == rows_of(want)
+    assert rows_of(jobs.zombie_jobs(spark, tdir).collect()) == rows_of(want)

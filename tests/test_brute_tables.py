@@ -1,6 +1,7 @@
 """Typing, schema and analytics queries against plain-Python computations."""
 
 import datetime as dt
+import os
 import json
 import re
 from collections import defaultdict
@@ -14,15 +15,22 @@ from tests.compare import rows_of
 ISO = re.compile(r"\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})")
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tdir(request):
+    from tests.conftest import data_root
+
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="module")
-def dec(sf001):
-    return [pyref.decode(r) for r in pyref.load(sf001)]
+def dec(tdir):
+    return [pyref.decode(r) for r in pyref.load(tdir)]
 
 
 @pytest.fixture(scope="module")
-def declared(sf001):
+def declared(tdir):
     cols = defaultdict(list)
-    for r in sorted(pyref.load(sf001, "source_columns"), key=lambda r: r["ordinal"]):
+    for r in sorted(pyref.load(tdir, "source_columns"), key=lambda r: r["ordinal"]):
         cols[r["table_name"]].append(r)
     return cols
 
@@ -50,14 +58,14 @@ def convert(raw, col):
     return raw
 
 
-def test_apply_row_schema(spark, sf001, dec, declared):
+def test_apply_row_schema(spark, tdir, dec, declared):
     cols = declared["shop.customers"]
     want = [tuple(convert(d["after"].get(c["column_name"]), c) for c in cols)
             for d in dec if pyref.is_change(d) and d["table_name"] == "shop.customers" and d["after"] is not None]
-    assert rows_of(shop.apply_row_schema(spark, sf001).collect()) == rows_of(want)
+    assert rows_of(shop.apply_row_schema(spark, tdir).collect()) == rows_of(want)
 
 
-def test_invalid_values_report(spark, sf001, dec, declared):
+def test_invalid_values_report(spark, tdir, dec, declared):
     want = []
     for d in dec:
         if not pyref.is_change(d) or d["after"] is None:
@@ -67,7 +75,7 @@ def test_invalid_values_report(spark, sf001, dec, declared):
             if raw is not None and convert(raw, c) is None:
                 exp = c["data_type"] + (" " + c["encoding"] if c["encoding"] else "")
                 want.append((d["topic"], d["partition"], d["offset"], d["table_name"], c["column_name"], raw, exp))
-    assert rows_of(shop.invalid_values_report(spark, sf001).collect()) == rows_of(want)
+    assert rows_of(shop.invalid_values_report(spark, tdir).collect()) == rows_of(want)
 
 
 def history(sf):
@@ -82,8 +90,8 @@ def history(sf):
     return out
 
 
-def test_ddl_history_and_columns(spark, sf001):
-    h = history(sf001)
+def test_ddl_history_and_columns(spark, tdir):
+    h = history(tdir)
     want, cols = [], []
     for ident, e in h.items():
         v = e["v"]
@@ -93,12 +101,12 @@ def test_ddl_history_and_columns(spark, sf001):
         for t in tcs:
             for c in t["table"]["columns"]:
                 cols.append((t["id"], at, t["type"], c["name"], c["typeName"], c["position"], c["optional"]))
-    assert rows_of(schema.ddl_history(spark, sf001).collect()) == rows_of(want)
-    assert rows_of(schema.ddl_column_versions(spark, sf001).collect()) == rows_of(cols)
+    assert rows_of(schema.ddl_history(spark, tdir).collect()) == rows_of(want)
+    assert rows_of(schema.ddl_column_versions(spark, tdir).collect()) == rows_of(cols)
 
 
-def test_schema_conformance(spark, sf001, dec, declared):
-    h = history(sf001)
+def test_schema_conformance(spark, tdir, dec, declared):
+    h = history(tdir)
     latest = {}
     for e in h.values():
         v = e["v"]
@@ -120,10 +128,10 @@ def test_schema_conformance(spark, sf001, dec, declared):
                     seen.update(d["after"])
         for c in decl | hist | seen:
             want.append((tname, c, c in decl, c in hist, c in seen))
-    assert rows_of(schema.schema_conformance_check(spark, sf001).collect()) == rows_of(want)
+    assert rows_of(schema.schema_conformance_check(spark, tdir).collect()) == rows_of(want)
 
 
-def test_change_volume_anomalies(spark, sf001, dec):
+def test_change_volume_anomalies(spark, tdir, dec):
     lo, hi = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
     counts = defaultdict(int)
     for d in pyref.distinct_changes(dec):
@@ -139,10 +147,10 @@ def test_change_volume_anomalies(spark, sf001, dec):
         for (tt, h), v in counts.items():
             if tt == t and s > 0 and v > m + 3 * s:
                 want.append((t, h, v, (v - m) / s))
-    assert rows_of(state.change_volume_anomalies(spark, sf001).collect()) == rows_of(want)
+    assert rows_of(state.change_volume_anomalies(spark, tdir).collect()) == rows_of(want)
 
 
-def test_orphan_orders(spark, sf001, dec):
+def test_orphan_orders(spark, tdir, dec):
     last = {}
     for d in pyref.distinct_changes(dec):
         k = (d["table_name"], d["row_key"])
@@ -162,10 +170,10 @@ def test_orphan_orders(spark, sf001, dec):
             cn = int(cn) if cn is not None else None
             if cn not in live_customers:
                 want.append((int(d["after"]["orderNumber"]), cn, cust_last.get(cn) == "d"))
-    assert rows_of(shop.orphan_orders(spark, sf001).collect()) == rows_of(want)
+    assert rows_of(shop.orphan_orders(spark, tdir).collect()) == rows_of(want)
 
 
-def test_include_tables_and_retention(spark, sf001, dec):
+def test_include_tables_and_retention(spark, tdir, dec):
     def row(d):
         return (d["key"], d["value"], d["topic"], d["partition"], d["offset"], d["timestamp"], d["timestampType"])
 
@@ -179,24 +187,24 @@ def test_include_tables_and_retention(spark, sf001, dec):
             name = None
         if name is not None and re.fullmatch(r"shop\.customers|shop\.orders", name):
             want.append(row(d))
-    assert rows_of(log.include_tables(spark, sf001).collect()) == rows_of(want)
+    assert rows_of(log.include_tables(spark, tdir).collect()) == rows_of(want)
     cutoff = dt.datetime(2024, 5, 31) - dt.timedelta(days=90)
     kept = [row(d) for d in dec if (pyref.ms(d["ts_ms"]) if d["ts_ms"] is not None else d["timestamp"]) >= cutoff]
-    assert rows_of(log.retain_changes(spark, sf001).collect()) == rows_of(kept)
+    assert rows_of(log.retain_changes(spark, tdir).collect()) == rows_of(kept)
 
 
-def test_sketches_within_bounds(spark, sf001, dec):
+def test_sketches_within_bounds(spark, tdir, dec):
     ch = [d for d in dec if pyref.is_change(d)]
     keys = defaultdict(set)
     for d in ch:
         keys[d["topic"]].add(d["row_key"])
-    for r in log.approx_distinct_keys(spark, sf001).collect():
+    for r in log.approx_distinct_keys(spark, tdir).collect():
         assert abs(r.distinct_keys - len(keys[r.topic])) <= 0.05 * len(keys[r.topic])
     lags = defaultdict(list)
     for d in ch:
         if d["op"] != "r":
             lags[d["topic"]].append(int(d["timestamp"].timestamp() * 1000) - d["ts_ms"])
-    for r in log.approx_lag_quantiles(spark, sf001).collect():
+    for r in log.approx_lag_quantiles(spark, tdir).collect():
         v = sorted(lags[r.topic])
         assert r.records == len(v)
         for q, est in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
@@ -208,7 +216,7 @@ def test_sketches_within_bounds(spark, sf001, dec):
     for d in ch:
         per_key[(d["table_name"], d["row_key"])] += 1
         per_table[d["table_name"]] += 1
-    hot = {(r.table_name, r.row_key): r.est_changes for r in log.approx_hot_keys(spark, sf001).collect()}
+    hot = {(r.table_name, r.row_key): r.est_changes for r in log.approx_hot_keys(spark, tdir).collect()}
     for k, n in per_key.items():
         share = n / per_table[k[0]]
         if share >= 0.02:
