@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rowtide.operators.envelope import POSITION, with_row_key
 from rowtide.operators.sequence import sequence
+from rowtide.session import materialize
 from rowtide.sources.topics import MESSAGE_COLUMNS
 
 #: Offsets per ordered slice when scanning a partition in offset order.
@@ -60,14 +61,14 @@ def compacted_topic_view(messages: DataFrame) -> DataFrame:
     """What log compaction keeps: the latest record per key, tombstoned keys gone.
 
     Keys compare as raw bytes per topic partition.  Records without a key
-    are all kept; identical repeated rows collapse to one.
+    are all kept (each offset is its own group, so identical repeated rows
+    collapse to one).  One aggregation, one scan.
     """
-    keyed = messages.where(F.col("key").isNotNull())
-    latest = keyed.groupBy("topic", "partition", "key").agg(
+    group_offset = F.when(F.col("key").isNull(), F.col("offset"))
+    latest = messages.groupBy("topic", "partition", "key", group_offset.alias("_own")).agg(
         F.max_by(F.struct(*MESSAGE_COLUMNS), F.col("offset")).alias("_r")
-    ).select("_r.*").where(F.col("value").isNotNull())
-    unkeyed = messages.where(F.col("key").isNull()).dropDuplicates(["topic", "partition", "offset"])
-    return latest.select(*MESSAGE_COLUMNS).unionByName(unkeyed.select(*MESSAGE_COLUMNS))
+    )
+    return latest.where(F.col("_own").isNotNull() | F.col("_r.value").isNotNull()).select("_r.*")
 
 
 def dedupe_republished(decoded: DataFrame) -> DataFrame:
@@ -89,6 +90,7 @@ def dedupe_republished(decoded: DataFrame) -> DataFrame:
                                    src["row"].try_cast("int").alias("binlog_row"))).alias("_pos"),
         F.floor(F.col("offset") / OFFSET_SLICE).alias("_slice"),
     )
+    base = materialize(base, "republish-input")
     keyed = base.where(F.col("_is_change") | F.col("tombstone"))
     seq = sequence(keyed, ["topic", "partition", "row_key"], ["offset"], "_slice",
                    last_seen={"_prior_pos": F.col("_pos")})

@@ -124,11 +124,11 @@ def approx_hot_keys(spark: SparkSession, tables_dir: str, min_share: float = 0.0
     """Heavy-hitter keys per table: every key with at least ``min_share`` of its table.
 
     Counts are exact; they are combined map-side, so a hot key costs one
-    counter per task.  Table totals come from a second small aggregate.
+    counter per task.  Table totals are summed from the per-key counts, so
+    the log is scanned and decoded once.
     """
-    c = changes(spark, tables_dir)
-    per_key = c.groupBy(*NATURAL_KEY).agg(F.count(F.lit(1)).alias("n"))
-    totals = c.groupBy("table_name").agg(F.count(F.lit(1)).alias("total"))
+    per_key = changes(spark, tables_dir).groupBy(*NATURAL_KEY).agg(F.count(F.lit(1)).alias("n"))
+    totals = per_key.groupBy("table_name").agg(F.sum("n").alias("total"))
     return per_key.join(totals, "table_name").where(F.col("n") >= F.col("total") * min_share).select(
         "table_name", "row_key", F.col("n").cast("double").alias("est_changes")
     )

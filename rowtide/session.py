@@ -92,3 +92,17 @@ def count_files(spark: SparkSession, path: str, suffix: str) -> dict[str, int]:
         folder = name[len(base) + 1 : name.rfind("/")]
         out[folder] = out.get(folder, 0) + 1
     return out
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a fresh folder under the shared root and read it back.
+
+    Used when a decoded DataFrame feeds several branches of one plan: the
+    JSON decoding runs once, later branches read column-pruned Parquet, and
+    the lineage is cut (a lost executor re-reads files instead of
+    re-decoding the log).
+    """
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, name)}/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
