@@ -71,17 +71,22 @@ def maintain_current_state(messages: DataFrame, root: str, trigger: dict | None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        tagged = batch.select("*", vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET))
-        touched = sorted(r[0] for r in tagged.select(vt.BUCKET).distinct().collect())
-        todo = vt.pending_buckets(s, state_path, touched, batch_id)
-        if not todo:
-            return
-        prev = vt.read_buckets(s, state_path, todo)
-        if prev is not None:
-            prev = prev.drop(vt.BUCKET)
-        fresh = tagged.where(F.col(vt.BUCKET).isin(todo)).drop(vt.BUCKET)
-        folded = fold_state(prev, fresh)
-        vt.overwrite_buckets(folded.select("*", vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET)), state_path, batch_id)
+        tagged = batch.select(*NATURAL_KEY, *POSITION, "op", "after", "commit_ts",
+                              vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET)).persist()
+        try:
+            touched = sorted(r[0] for r in tagged.select(vt.BUCKET).distinct().collect())
+            todo = vt.pending_buckets(s, state_path, touched, batch_id)
+            if not todo:
+                return
+            prev = vt.read_buckets(s, state_path, todo)
+            if prev is not None:
+                prev = prev.drop(vt.BUCKET)
+            fresh = tagged.where(F.col(vt.BUCKET).isin(todo)).drop(vt.BUCKET)
+            folded = fold_state(prev, fresh)
+            vt.overwrite_buckets(folded.select("*", vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET)), state_path,
+                                 batch_id)
+        finally:
+            tagged.unpersist()
 
     q = (new_changes(messages).writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
          .trigger(**(trigger or {"availableNow": True})).start())
@@ -165,10 +170,11 @@ def update_sessions(messages: DataFrame, root: str, gap_s: int = SESSION_GAP_S)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        tagged = batch.select(*cols, vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET))
-        (tagged.select("*", F.lit(batch_id).alias("_log_batch")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(vt.BUCKET, "_log_batch").parquet(log_path))
-        touched = sorted(r[0] for r in tagged.select(vt.BUCKET).distinct().collect())
+        (batch.select(*cols, vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET), F.lit(batch_id).alias("_log_batch"))
+         .repartition(F.col(vt.BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(vt.BUCKET, "_log_batch").parquet(log_path))
+        written = s.read.parquet(log_path).where(F.col("_log_batch") == batch_id)
+        touched = sorted(r[0] for r in written.select(vt.BUCKET).distinct().collect())
         todo = vt.pending_buckets(s, table_path, touched, batch_id)
         if not todo:
             return

@@ -48,7 +48,7 @@ def write_batch_version(df: DataFrame, root: str, batch_id: int) -> None:
 
 #: Key-hash buckets of streaming state tables; a batch rewrites only the
 #: buckets it touches.
-STATE_BUCKETS = 256
+STATE_BUCKETS = 64
 BUCKET, BATCH = "_bucket", "_batch"
 
 
@@ -90,8 +90,12 @@ def read_buckets(spark: SparkSession, path: str, buckets: list[int]) -> DataFram
 
 
 def overwrite_buckets(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace exactly the buckets present in ``df``, marking them with the batch."""
+    """Replace exactly the buckets present in ``df``, marking them with the batch.
+
+    Rows are shuffled by bucket first, so each bucket is written as one file
+    (size ``STATE_BUCKETS`` so that a bucket stays around a file's worth).
+    """
     from pyspark.sql import functions as F
 
-    (df.select("*", F.lit(batch_id).alias(BATCH)).write.mode("overwrite")
+    (df.select("*", F.lit(batch_id).alias(BATCH)).repartition(F.col(BUCKET)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
