@@ -26,13 +26,13 @@ def files_per_partition(df: DataFrame, partition_by: list[str], target_bytes: in
     files = df.select(*partition_by, F.col("_metadata.file_path").alias("_file"),
                       F.col("_metadata.file_size").alias("_size")).dropDuplicates([*partition_by, "_file"])
     sizes = files.groupBy(*partition_by).agg(F.sum("_size").alias("_bytes"))
-    return sizes.select(*partition_by, F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(target_bytes))).cast(
-        "int").alias("_files"))
+    return sizes.select(*partition_by, "_bytes", F.greatest(F.lit(1), F.ceil(F.col("_bytes") / F.lit(
+        target_bytes))).cast("int").alias("_files"))
 
 
 def compaction_plan(df: DataFrame, files: DataFrame, partition_by: list[str]) -> DataFrame:
     """Rows tagged with their output slot within their partition."""
-    renamed = files.withColumnsRenamed({c: f"_p_{c}" for c in partition_by})
+    renamed = files.drop("_bytes").withColumnsRenamed({c: f"_p_{c}" for c in partition_by})
     joined = df.join(renamed, [df[c].eqNullSafe(F.col(f"_p_{c}")) for c in partition_by], "left")
     slot = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_files"))
     return joined.select(*df.columns, slot.alias("_slot"))
@@ -42,14 +42,19 @@ def compact(df: DataFrame, output: str, partition_by: list[str], target_bytes: i
             fmt: str = "parquet", max_writers: int = 100_000) -> None:
     """Rewrite ``df`` (a file-backed table) into ``output`` with few, large files.
 
-    The shuffle gets one reducer per output file (capped at
-    ``max_writers``); an explicit count keeps adaptive execution from
-    merging many small output partitions into a handful of writer tasks.
+    Each (partition, slot) pair hashes to exactly one writer task, so a
+    partition never gets more files than its slots, whatever the writer
+    count.  Writers are sized by bytes (about two per target file's worth
+    of data, at least the default parallelism, at most ``max_writers``),
+    and the explicit count keeps adaptive execution from merging them
+    into a handful of tasks.
     """
     files = files_per_partition(df, partition_by, target_bytes).persist()
     try:
-        slots = files.agg(F.sum("_files")).first()[0] or 1
-        writers = max(df.sparkSession.sparkContext.defaultParallelism, min(int(slots), max_writers))
+        totals = files.agg(F.sum("_files").alias("slots"), F.sum("_bytes").alias("bytes")).first()
+        slots, nbytes = int(totals.slots or 1), int(totals.bytes or 0)
+        by_size = 2 * max(1, -(-nbytes // target_bytes))
+        writers = max(df.sparkSession.sparkContext.defaultParallelism, min(slots, by_size, max_writers))
         planned = compaction_plan(df, files, partition_by)
         (planned.repartition(writers, *[F.col(c) for c in partition_by], F.col("_slot")).drop("_slot")
          .write.mode("errorifexists").partitionBy(*partition_by).format(fmt).save(output))
