@@ -131,9 +131,9 @@ def _connect_field(f: T.StructField, optional: bool) -> dict:
     if isinstance(dt, T.DecimalType):
         return {"type": "string", "optional": optional, "field": f.name}
     if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
-        return {"type": "string", "optional": optional, "name": "io.debezium.time.ZonedTimestamp", "field": f.name}
+        return {"type": "string", "optional": optional, "field": f.name}
     if isinstance(dt, T.DateType):
-        return {"type": "int32", "optional": optional, "name": "io.debezium.time.Date", "field": f.name}
+        return {"type": "int32", "optional": optional, "field": f.name}
     return {"type": _CONNECT_TYPES.get(type(dt), "string"), "optional": optional, "field": f.name}
 
 
