@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowtide.session import new_work_dir, pin_utc, table_path
 from rowtide.sources.topics import read_topic_stream
 from rowtide.streaming import changes as sc
+from rowtide.streaming import tables
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,6 +44,8 @@ def quarantine_corrupt_messages(spark: SparkSession, tables_dir: str) -> DataFra
     """Records that cannot be decoded, kept in their own table."""
     root = new_work_dir(spark, "quarantine")
     sc.quarantine_stream(_stream(spark, tables_dir), f"{root}/quarantine", f"{root}/decoded", f"{root}/checkpoint")
-    return spark.read.schema(
-        "topic string, partition int, offset bigint, value binary, reason string, batch bigint"
-    ).parquet(f"{root}/quarantine").drop("batch").where(F.col("reason").isNotNull())
+    schema = "topic string, partition int, offset bigint, value binary, reason string"
+    rows = tables.read_batches(spark, f"{root}/quarantine")
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.select("topic", "partition", "offset", "value", "reason")

@@ -59,11 +59,10 @@ def maintain_current_state(messages: DataFrame, root: str, trigger: dict | None
     """Keep every table's current state up to date while reading the topics.
 
     The state table is partitioned by a hash bucket of the natural key; each
-    micro-batch folds its new changes into the buckets it touches and
-    replaces only those (dynamic partition overwrite), so a batch costs the
-    size of its buckets, not of the whole table.  Buckets carry the id of
-    the batch that wrote them, so a batch replayed after a failure skips
-    buckets it already rewrote.  Returns the live rows.
+    micro-batch folds its new changes into the buckets it touches and writes
+    new versions of only those (see ``streaming.tables``), so a batch costs
+    the size of its buckets, not of the whole table.  A batch replayed after
+    a failure skips buckets it already wrote.  Returns the live rows.
     """
     spark = messages.sparkSession
     pin_utc(spark)
@@ -83,15 +82,17 @@ def maintain_current_state(messages: DataFrame, root: str, trigger: dict | None
                 prev = prev.drop(vt.BUCKET)
             fresh = tagged.where(F.col(vt.BUCKET).isin(todo)).drop(vt.BUCKET)
             folded = fold_state(prev, fresh)
-            vt.overwrite_buckets(folded.select("*", vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET)), state_path,
-                                 batch_id)
+            vt.write_buckets(folded.select("*", vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET)), state_path, batch_id)
         finally:
             tagged.unpersist()
 
     q = (new_changes(messages).writeStream.foreachBatch(apply).option("checkpointLocation", f"{root}/checkpoint")
          .trigger(**(trigger or {"availableNow": True})).start())
     _finish(q, trigger is None)
-    final = spark.read.parquet(state_path)
+    final = vt.read_buckets(spark, state_path)
+    if final is None:
+        return spark.createDataFrame([], "table_name string, row_key string, image map<string,string>, "
+                                         "last_op string, commit_ts timestamp, versions bigint")
     return final.where(F.col("last_op") != "d").select(*STATE_COLUMNS)
 
 
@@ -158,10 +159,10 @@ def update_sessions(messages: DataFrame, root: str, gap_s: int = SESSION_GAP_S)
     """Session windows of each row's changes, kept exact under any batching.
 
     New distinct changes are appended to a change log partitioned by key
-    bucket and batch; sessions of the buckets a batch touched are recomputed
-    from those buckets' log and replace them, so a late change that bridges
-    two sessions merges them.  Work per batch is bounded by the touched
-    buckets, and a replayed batch rewrites the same partitions.
+    bucket; sessions of the buckets a batch touched are recomputed from
+    those buckets' log and written as their new version, so a late change
+    that bridges two sessions merges them.  Work per batch is bounded by
+    the touched buckets; a replayed batch writes identical new versions.
     """
     spark = messages.sparkSession
     pin_utc(spark)
@@ -170,22 +171,29 @@ def update_sessions(messages: DataFrame, root: str, gap_s: int = SESSION_GAP_S)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        (batch.select(*cols, vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET), F.lit(batch_id).alias("_log_batch"))
-         .repartition(F.col(vt.BUCKET)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(vt.BUCKET, "_log_batch").parquet(log_path))
-        written = s.read.parquet(log_path).where(F.col("_log_batch") == batch_id)
-        touched = sorted(r[0] for r in written.select(vt.BUCKET).distinct().collect())
+        tagged = batch.select(*cols, vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET)).persist()
+        try:
+            touched = sorted(r[0] for r in tagged.select(vt.BUCKET).distinct().collect())
+            if batch_id not in vt.committed(s, log_path):
+                tagged.repartition(F.col(vt.BUCKET)).write.mode("errorifexists").partitionBy(vt.BUCKET).parquet(
+                    vt.attempt_path(log_path, batch_id))
+        finally:
+            tagged.unpersist()
         todo = vt.pending_buckets(s, table_path, touched, batch_id)
         if not todo:
             return
-        log = s.read.parquet(log_path).where(F.col(vt.BUCKET).isin(todo) & (F.col("_log_batch") <= batch_id))
-        fresh = sessions_of(log.drop("_log_batch", vt.BUCKET), gap_s)
-        vt.overwrite_buckets(fresh.select("*", vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET)), table_path, batch_id)
+        log = vt.read_batches(s, log_path, up_to=batch_id, buckets=todo)
+        fresh = sessions_of(log.drop(vt.BUCKET), gap_s)
+        vt.write_buckets(fresh.select("*", vt.bucket_of(*NATURAL_KEY).alias(vt.BUCKET)), table_path, batch_id)
 
     q = (new_changes(messages).select(*cols).writeStream.foreachBatch(apply)
          .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _finish(q)
-    return spark.read.parquet(table_path).drop(vt.BUCKET, vt.BATCH)
+    out = vt.read_buckets(spark, table_path)
+    if out is None:
+        return spark.createDataFrame([], "table_name string, row_key string, session_start timestamp, "
+                                         "session_end timestamp, changes bigint")
+    return out.drop(vt.BUCKET)
 
 
 def quarantine_stream(messages: DataFrame, quarantine: str, decoded_out: str, checkpoint: str) -> None:
@@ -209,9 +217,9 @@ def quarantine_stream(messages: DataFrame, quarantine: str, decoded_out: str, ch
         try:
             batch.where(F.col("reason").isNotNull()).select(
                 "topic", "partition", "offset", "value", "reason"
-            ).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-            batch.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-                f"{decoded_out}/batch={batch_id}")
+            ).write.mode("errorifexists").parquet(vt.attempt_path(quarantine, batch_id))
+            batch.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(
+                vt.attempt_path(decoded_out, batch_id))
         finally:
             batch.unpersist()
 
