@@ -62,7 +62,7 @@ WITH _raw AS (
          ELSE json(_k) END AS row_key
   FROM _obj
 ), records AS (
-  SELECT topic, "partition", "offset", "timestamp", key, value, row_key, _e AS envelope,
+  SELECT topic, "partition", "offset", "timestamp", timestampType, key, value, row_key, _e AS envelope,
     value IS NULL AS tombstone,
     value IS NOT NULL AND _e IS NULL AS corrupt,
     _e ->> '$.op' AS op,

@@ -191,3 +191,31 @@ WHERE table_name = 'ops.job' AND (image ->> '$.state') IN ('success', 'failed',
   AND {iso_sql("(image ->> '$.start_date')")} IS NOT NULL
   AND {iso_sql("(image ->> '$.end_date')")} IS NOT NULL
 """
+
+
+def _job_image_sql(image: str) -> str:
+    img = f"envelope -> '$.{image}'"
+    return ", ".join([
+        f"TRY_CAST({img} ->> '$.id' AS INTEGER) AS id",
+        *[f"{img} ->> '$.{c}' AS {c}" for c in ("dag_id", "state", "job_type")],
+        *[f"{iso_sql(f'({img} ->> {chr(39)}$.{c}{chr(39)})')} AS {c}"
+          for c in ("start_date", "end_date", "latest_heartbeat")],
+        *[f"{img} ->> '$.{c}' AS {c}" for c in ("executor_class", "hostname", "unixname")],
+    ])
+
+
+#: Reference SQL (DuckDB): the old row image of every job-topic record.
+BEFORE_IMAGES_SQL = DECODED_RECORDS_SQL + f"""
+SELECT op, {_job_image_sql("before")} FROM records WHERE topic = 'mysqlsrv.ops.job'
+"""
+
+#: Reference SQL (DuckDB): job rows landing more than a day before capture.
+LATE_LANDED_ROWS_SQL = DECODED_RECORDS_SQL + f"""
+SELECT topic, "partition", "offset", id, start_date, captured_at,
+       (epoch_us(captured_at) - epoch_us(start_date)) / 3.6e9 AS lateness_h
+FROM (SELECT topic, "partition", "offset", TRY_CAST(envelope ->> '$.after.id' AS INTEGER) AS id,
+             {iso_sql("(envelope ->> '$.after.start_date')")} AS start_date,
+             make_timestamp(ts_ms * 1000) AS captured_at
+      FROM records WHERE topic = 'mysqlsrv.ops.job')
+WHERE start_date IS NOT NULL AND (epoch_us(captured_at) - epoch_us(start_date)) / 3.6e9 > 24
+"""

@@ -222,3 +222,16 @@ SELECT topic, "partition", "offset", op, make_timestamp(ts_ms * 1000) AS capture
        envelope ->> '$.source.query' AS query, transaction_id
 FROM changes
 """
+
+#: Reference SQL (DuckDB): records of the shop and ops databases.
+INCLUDE_DATABASES_SQL = DECODED_RECORDS_SQL + """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM records
+WHERE regexp_full_match(CASE WHEN tombstone OR corrupt THEN split_part(topic, '.', 2)
+                             ELSE envelope ->> '$.source.db' END, 'shop|ops')
+"""
+
+#: Reference SQL (DuckDB): records inside the 90 days up to 2024-05-31.
+RETAIN_CHANGES_SQL = DECODED_RECORDS_SQL + """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM records
+WHERE coalesce(make_timestamp(ts_ms * 1000), timezone('UTC', "timestamp")) >= TIMESTAMP '2024-03-02 00:00:00'
+"""
