@@ -219,3 +219,51 @@ FROM (SELECT topic, "partition", "offset", TRY_CAST(envelope ->> '$.after.id' AS
       FROM records WHERE topic = 'mysqlsrv.ops.job')
 WHERE start_date IS NOT NULL AND (epoch_us(captured_at) - epoch_us(start_date)) / 3.6e9 > 24
 """
+
+#: Reference SQL (DuckDB): each job time value under the three readings.
+PARSE_TIMESTAMPS_SQL = DECODED_RECORDS_SQL + f"""
+SELECT topic, "partition", "offset", column_name, raw, {iso_sql("raw")} AS as_iso,
+       CASE WHEN regexp_full_match(raw, '-?[0-9]+') THEN make_timestamp(TRY_CAST(raw AS BIGINT) * 1000) END
+         AS as_epoch_millis,
+       CASE WHEN regexp_full_match(raw, '-?[0-9]+') THEN make_timestamp(TRY_CAST(raw AS BIGINT)) END
+         AS as_epoch_micros
+FROM (SELECT topic, "partition", "offset", c.column_name,
+             envelope -> '$.after' ->> c.column_name AS raw
+      FROM changes, (VALUES ('start_date'), ('end_date'), ('latest_heartbeat')) c(column_name)
+      WHERE topic = 'mysqlsrv.ops.job' AND json_type(envelope, '$.after') = 'OBJECT')
+"""
+
+#: Reference SQL (DuckDB): running jobs with a stale heartbeat on 2024-05-31.
+ZOMBIE_JOBS_SQL = DECODED_RECORDS_SQL + f"""
+, _asof AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name, row_key
+                               ORDER BY binlog_file DESC, binlog_pos DESC, binlog_row DESC) AS _rn
+  FROM distinct_changes WHERE table_name = 'ops.job' AND commit_ts <= TIMESTAMP '2024-05-31 00:00:00'
+), _jobs AS (
+  SELECT TRY_CAST(envelope ->> '$.after.id' AS INTEGER) AS id, envelope ->> '$.after.job_type' AS job_type,
+         envelope ->> '$.after.hostname' AS hostname, envelope ->> '$.after.state' AS state,
+         {iso_sql("(envelope ->> '$.after.latest_heartbeat')")} AS latest_heartbeat
+  FROM _asof WHERE _rn = 1 AND op <> 'd'
+)
+SELECT id, job_type, hostname, latest_heartbeat,
+       (epoch_us(TIMESTAMP '2024-05-31 00:00:00') - epoch_us(latest_heartbeat)) / 1e6 AS silent_s
+FROM _jobs
+WHERE state = 'running' AND (latest_heartbeat IS NULL
+  OR (epoch_us(TIMESTAMP '2024-05-31 00:00:00') - epoch_us(latest_heartbeat)) / 1e6 > 300)
+"""
+
+#: Reference SQL (DuckDB): jobs running in each UTC hour of the period.
+JOBS_RUNNING_PER_HOUR_SQL = CURRENT_STATE_SQL + f"""
+, _jobs AS (
+  SELECT {iso_sql("(image ->> '$.start_date')")} AS s,
+         coalesce({iso_sql("(image ->> '$.end_date')")}, TIMESTAMP '2024-06-01 00:00:00') AS e
+  FROM current_rows WHERE table_name = 'ops.job'
+), _hours AS (
+  SELECT unnest(generate_series(TIMESTAMP '2024-01-01 00:00:00', TIMESTAMP '2024-05-31 23:00:00',
+                                INTERVAL 1 HOUR)) AS hour
+)
+SELECT hour, count(_jobs.s) AS running
+FROM _hours LEFT JOIN _jobs ON _jobs.s IS NOT NULL AND _jobs.e > _jobs.s
+  AND _jobs.s < hour + INTERVAL 1 HOUR AND _jobs.e > hour
+GROUP BY hour
+"""

@@ -235,3 +235,11 @@ RETAIN_CHANGES_SQL = DECODED_RECORDS_SQL + """
 SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM records
 WHERE coalesce(make_timestamp(ts_ms * 1000), timezone('UTC', "timestamp")) >= TIMESTAMP '2024-03-02 00:00:00'
 """
+
+#: Reference SQL (DuckDB): records of shop.customers and shop.orders.
+INCLUDE_TABLES_SQL = DECODED_RECORDS_SQL + """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM records
+WHERE regexp_full_match(CASE WHEN tombstone OR corrupt THEN regexp_replace(topic, '^mysqlsrv\\.', '')
+                             WHEN op IS NOT NULL AND (envelope ->> '$.source.table') IS NOT NULL THEN table_name
+                        END, 'shop\\.customers|shop\\.orders')
+"""
