@@ -243,3 +243,19 @@ WHERE regexp_full_match(CASE WHEN tombstone OR corrupt THEN regexp_replace(topic
                              WHEN op IS NOT NULL AND (envelope ->> '$.source.table') IS NOT NULL THEN table_name
                         END, 'shop\\.customers|shop\\.orders')
 """
+
+#: Reference SQL (DuckDB): change records published again after a restart.
+REPUBLISH_BURSTS_SQL = DECODED_RECORDS_SQL + """
+SELECT topic, "partition", count(*) AS republished, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM (SELECT *, min("offset") OVER (PARTITION BY topic, "partition", row_key, binlog_file, binlog_pos, binlog_row)
+                 AS first_offset
+      FROM changes)
+WHERE "offset" > first_offset GROUP BY topic, "partition"
+"""
+
+#: Reference SQL (DuckDB): the latest record per raw key, tombstoned keys removed.
+COMPACTED_TOPIC_VIEW_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM (
+  SELECT *, max("offset") OVER (PARTITION BY topic, "partition", key) AS last_offset FROM topic_messages)
+WHERE key IS NULL OR ("offset" = last_offset AND value IS NOT NULL)
+"""
