@@ -68,3 +68,9 @@ def roundtrip_capture_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = cap.publish(ch, old.schema, KEYS, SERVER, DB, TABLE, _ts_ms(LATE_AT))
     decoded = cap.decode_published(records, old.schema, KEYS)
     return cap.apply_changes(old, decoded, KEYS).select(*[F.col(c) for c in old.columns])
+
+
+#: Reference SQL (DuckDB): the early products copy as snapshot-read events.
+SNAPSHOT_PRODUCT_TABLE_SQL = """
+SELECT 'r' AS op, TIMESTAMP '2024-01-01 00:00:00' AS snapshot_ts, * FROM product_rows_early
+"""
