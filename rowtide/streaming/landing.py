@@ -11,8 +11,6 @@ from seeing files of failed batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -157,5 +155,3 @@ def read_landed(spark: SparkSession, output: str, fmt: str = "parquet") -> DataF
         return reader.options(**CSV_READ_OPTIONS).csv(output)
     return reader.parquet(output)
 
-
-LandingRunner = Callable[[SparkSession, str], DataFrame]
