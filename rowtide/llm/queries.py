@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import bpe, exact, packing, sharding
+from rowtide.llm import bpe, exact, language, packing, severity, sharding
 from rowtide.llm.tables import read_input
 from rowtide.session import materialize
 
@@ -70,3 +70,20 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = materialize(token_pieces(docs, bpe.tokenizer_file("word_bpe_49k.json"), END_OF_TEXT, SEQUENCE_TOKENS), "pieces")
     packed = packing.pack(pieces, "length", SEQUENCE_TOKENS)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of those that name theirs."""
+    docs = read_input(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    network = language.train(docs.where(~held_out), "text", "lang", "doc_id")
+    found = docs.select("doc_id", held_out.alias("held_out"), language.predict(F.col("text"), network).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's expected toxicity grade, learned from ``labels``, and whether it is nearer to toxic than to clean."""
+    docs = read_input(spark, sf_dir, "documents").select("doc_id", "text")
+    graded = docs.join(read_input(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    model = severity.train(graded, "doc_id", "text", "toxic")
+    return docs.select("doc_id", severity.severity(F.col("text"), model).alias("severity")).withColumn("toxic", F.col("severity") >= 0.5)
