@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import bpe, exact, language, packing, severity, sharding
+from rowtide.llm import bpe, exact, forest, language, packing, severity, sharding
 from rowtide.llm.tables import read_input
 from rowtide.session import materialize
 
@@ -87,3 +87,9 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     graded = docs.join(read_input(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id")
     model = severity.train(graded, "doc_id", "text", "toxic")
     return docs.select("doc_id", severity.severity(F.col("text"), model).alias("severity")).withColumn("toxic", F.col("severity") >= 0.5)
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product for every twentieth vector, among all others."""
+    rows = read_input(spark, sf_dir, "embeddings")
+    return forest.nearest(rows, rows.where("vec_id % 20 = 0"), 20, "vec_id", "embedding")
