@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import bpe, exact, forest, language, packing, severity, sharding
+from rowtide.llm import bpe, exact, forest, language, packing, repeats, severity, sharding
 from rowtide.llm.tables import read_input
 from rowtide.session import materialize
 
@@ -93,3 +93,9 @@ def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 vectors of largest inner product for every twentieth vector, among all others."""
     rows = read_input(spark, sf_dir, "embeddings")
     return forest.nearest(rows, rows.where("vec_id % 20 = 0"), 20, "vec_id", "embedding")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere in strings of 200 bytes, with a digest of the rest."""
+    rest = repeats.remove_repeats(read_input(spark, sf_dir, "documents").select("doc_id", "text"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
