@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import bpe, exact, forest, language, packing, repeats, severity, sharding
+from rowtide.llm import bpe, exact, forest, language, packing, repeats, severity, sharding, similarity
 from rowtide.llm.tables import read_input
 from rowtide.session import materialize
 
@@ -16,6 +16,19 @@ SHARDS = 24
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 
+EXACT_DUPLICATES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g')) AS text_sha256 FROM documents
+)
+SELECT doc_id,
+       min(doc_id) OVER same AS keep_id,
+       count(*) OVER same AS group_size,
+       doc_id = min(doc_id) OVER same AS kept,
+       text_sha256
+FROM texts
+WINDOW same AS (PARTITION BY text_sha256)
+"""
+
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the smallest ``doc_id`` of the same text, white space aside."""
@@ -64,14 +77,18 @@ def token_pieces(docs: DataFrame, definition: str, end_id: int, longest: int) ->
     return cuts.select("doc_id", "piece", (F.col("piece").cast("long") * longest).alias("start"), "cut.length", "cut.ids_crc32")
 
 
-def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents as tokens, packed into as few sequences of 4096 tokens as can be found."""
-    docs = read_input(spark, sf_dir, "documents").select("doc_id", "text")
-    pieces = materialize(token_pieces(docs, bpe.tokenizer_file("word_bpe_49k.json"), END_OF_TEXT, SEQUENCE_TOKENS), "pieces")
+def pack_documents(docs: DataFrame, definition: str) -> DataFrame:
+    """Pieces of documents with their place in sequences of SEQUENCE_TOKENS ids."""
+    pieces = materialize(token_pieces(docs.select("doc_id", "text"), definition, END_OF_TEXT, SEQUENCE_TOKENS), "pieces")
     packed = packing.pack(pieces, "length", SEQUENCE_TOKENS)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents as tokens, packed into as few sequences of 4096 tokens as can be found."""
+    return pack_documents(read_input(spark, sf_dir, "documents"), bpe.tokenizer_file("word_bpe_49k.json"))
+
+
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from three quarters of those that name theirs."""
     docs = read_input(spark, sf_dir, "documents").select("doc_id", "text", "lang")
@@ -99,3 +116,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere in strings of 200 bytes, with a digest of the rest."""
     rest = repeats.remove_repeats(read_input(spark, sf_dir, "documents").select("doc_id", "text"))
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the smallest ``doc_id`` that links of similar word shingles lead to."""
+    return similarity.near_duplicates(read_input(spark, sf_dir, "documents"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.suffixes import deep_shallow_sort
@@ -212,3 +212,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.encode(F.coalesce(text_col, F.lit("")), "UTF-8")
     joined = joined.withColumn("_cut", without(text, F.col("_spans"))).withColumn("n_bytes", F.length(text).cast("long"))
     return joined.withColumns({"kept_bytes": F.col("_cut.kept"), "n_removed": F.col("_cut.removed"), "n_spans": F.col("_cut.spans")}).drop("_cut", "_spans")
+
+
+def readable(kept: Column) -> Column:
+    """The kept bytes as text, without characters that a cut has broken."""
+    text = F.arrow_udf(lambda column: pa.array([b.decode("utf-8", "ignore") for b in column.to_pylist()], pa.string()), "string")
+    return text(F.coalesce(kept, F.lit(b"")))
