@@ -137,7 +137,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = 20
         for batch in batches:
             for row, data, offsets in utf8_slices(batch.column(2), 1 << 20):
                 found = anchored_stretches(data, offsets, length)
-                own = batch.take(pa.array(found["text"] + row)).select(["id", "version"])
+                own = batch.select(["id", "version"]).take(pa.array(found["text"] + row))
                 yield pa.RecordBatch.from_arrays([*own.columns, *[pa.array(found[f], pa.int64()) for f in fields]], ["id", "version", *fields])
 
     stretches = rows.mapInArrow(cut, f"id {kind}, version long, " + ", ".join(f"{f} long" for f in fields))
