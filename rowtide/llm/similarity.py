@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.components import relabel
 from rowtide.llm.text import mix, shingle_hashes, utf8_slices, word_hashes
+from rowtide.llm.tables import with_few
 from rowtide.session import materialize
 
 WORDS = 5
@@ -61,35 +62,38 @@ def shingle_counts(rows: DataFrame) -> np.ndarray:
 
 
 def _described(rows: DataFrame, counts: np.ndarray, kind: str) -> DataFrame:
-    """``id, n, one, two, ahead, prefix``: set size, digests of the set and of its prefix, and the prefix.
+    """``id, n, one, two, ahead, marks, prefix``: set size, digests of the set and of its prefix, marks and prefix.
 
     Shingles are ordered by how many texts hold their cell, then by hash.  Two
     sets as similar as asked always share one of the rarest in this order.
+    Marks are bits at the hashes of the shingles.
     """
     level = rows.sparkSession.sparkContext.broadcast((np.log2(counts + 1.0) * 512).astype(np.uint64) << np.uint64(48))
 
     def describe(batches):
         for batch in batches:
             for row, data, offsets in utf8_slices(batch.column(1)):
-                n, one, two, ahead, prefix = [], [], [], [], []
+                n, one, two, ahead, marks, prefix = [], [], [], [], [], []
                 for own in shingle_sets(data, offsets):
                     n.append(len(own))
                     one.append(mix(own).sum(dtype=np.uint64))
                     two.append(mix(own ^ np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64))
+                    bits = np.bincount((own % np.uint64(64 * MARKS)).astype(int), minlength=64 * MARKS) > 0
+                    marks.append(np.packbits(bits).view(np.int64))
                     keys = np.sort(level.value[own % np.uint64(CELLS)] | own >> np.uint64(16))
                     prefix.append(keys[: len(own) - -(-PERCENT * len(own) // 100) + 1].view(np.int64))
                     ahead.append(mix(keys[: len(prefix[-1])]).sum(dtype=np.uint64))
                 whole = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
                 ends = pa.array(np.cumsum([0, *map(len, prefix)]), pa.int32())
                 lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(prefix)))
-                columns = [batch.column(0).slice(row, len(n)), pa.array(n, pa.int64()), whole(one), whole(two), whole(ahead), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "one", "two", "ahead", "prefix"])
+                columns = [batch.column(0).slice(row, len(n)), pa.array(n, pa.int64()), whole(one), whole(two), whole(ahead), pa.array(marks, pa.list_(pa.int64())), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n", "one", "two", "ahead", "marks", "prefix"])
 
-    return rows.mapInArrow(describe, f"id {kind}, n long, one long, two long, ahead long, prefix array<long>")
+    return rows.mapInArrow(describe, f"id {kind}, n long, one long, two long, ahead long, marks array<long>, prefix array<long>")
 
 
 def _sets_of(rows: DataFrame, ids: DataFrame, kind: str) -> DataFrame:
-    """``id, shingles, marks`` for some ids; marks are bits at the hashes of the shingles."""
+    """``id, shingles`` for some ids."""
 
     def collect(batches):
         for batch in batches:
@@ -97,12 +101,10 @@ def _sets_of(rows: DataFrame, ids: DataFrame, kind: str) -> DataFrame:
                 found = [s.view(np.int64) for s in shingle_sets(data, offsets)]
                 ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
                 lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found)))
-                bits = [np.packbits(np.bincount((s.view(np.uint64) % np.uint64(64 * MARKS)).astype(int), minlength=64 * MARKS) > 0) for s in found]
-                marks = pa.array([b.view(np.int64) for b in bits], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(found)), lists, marks], ["id", "shingles", "marks"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(found)), lists], ["id", "shingles"])
 
-    wanted = rows.join(ids.hint("shuffle_hash"), "id", "left_semi")
-    return materialize(wanted.mapInArrow(collect, f"id {kind}, shingles array<long>, marks array<long>"), "shingles")
+    wanted = with_few(rows, ids, "id", "left_semi")
+    return materialize(wanted.mapInArrow(collect, f"id {kind}, shingles array<long>"), "shingles")
 
 
 def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -115,10 +117,31 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _marked(described: DataFrame, suffix: str) -> DataFrame:
+    """Set sizes and marks by id, all column names with a suffix."""
+    marks = [F.col("marks")[k].alias(f"m{k}{suffix}") for k in range(MARKS)]
+    return described.select(F.col("id").alias(f"id{suffix}"), F.col("n").alias(f"n{suffix}"), *marks)
+
+
+def _may_link() -> str:
+    """Whether sets ``_a`` and ``_b`` can be similar enough.
+
+    A mark of one set that the other lacks stands for a shingle at least that
+    they do not share, which rules out most pairs and never a link.
+    """
+    lacks = lambda a, b: " + ".join(f"bit_count(m{k}{a} & ~m{k}{b})" for k in range(MARKS))
+    shared = f"least(n_a - ({lacks('_a', '_b')}), n_b - ({lacks('_b', '_a')}))"
+    return f"(100 + {PERCENT}) * {shared} >= {PERCENT} * (n_a + n_b)"
+
+
+def _verified(pairs: DataFrame, described: DataFrame, rows: DataFrame, kind: str) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
+    sized = pairs.withColumnsRenamed({"a": "id_a", "b": "id_b"}).join(_marked(described, "_a"), "id_a").join(_marked(described, "_b"), "id_b")
+    likely = materialize(sized.where(_may_link()).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "likely")
+    ids = materialize(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "ids")
+    sets = _sets_of(rows, ids, kind)
     of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"of_{side}"))
-    joined = pairs.join(of("a"), "a").join(of("b"), "b")
+    joined = likely.join(of("a"), "a").join(of("b"), "b")
     similar = F.arrow_udf(_similar, "boolean")
     return materialize(joined.where(similar("of_a", "of_b")).select("a", "b"), "verified")
 
@@ -132,20 +155,11 @@ def _through_leaders(entries: DataFrame, turn: int) -> DataFrame:
     return ranged.join(leaders, ["token", "band"]).where("a <> id").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
 
 
-def _all_pairs(entries: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of ``token, id, n, label`` that share a token, are not in one component and may be similar enough.
-
-    A mark of one set that the other lacks stands for a shingle at least that
-    they do not share, which rules out most pairs and never a link.
-    """
-    marks = sets.select("id", *[F.col("marks")[k].alias(f"m{k}") for k in range(MARKS)])
-    one = entries.select("token", "id", "n", "label").join(marks, "id")
-    other = one.select(*[F.col(c).alias("token" if c == "token" else f"{c}_b") for c in one.columns])
-    lacks = lambda a, b: " + ".join(f"bit_count(m{k}{a} & ~m{k}{b})" for k in range(MARKS))
-    shared = f"least(n - ({lacks('', '_b')}), n_b - ({lacks('_b', '')}))"
-    close = f"id < id_b and label <> label_b and (100 + {PERCENT}) * {shared} >= {PERCENT} * (n + n_b)"
-    both = one.alias("x").join(other.alias("y"), (F.col("x.token") == F.col("y.token")) & F.expr(close))
-    return both.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
+def _all_pairs(entries: DataFrame, described: DataFrame) -> DataFrame:
+    """Pairs of ``token, id, label`` that share a token, are not in one component and may be similar enough."""
+    side = lambda s: entries.select(F.col("token").alias(f"token{s}"), F.col("id").alias(f"id{s}"), F.col("label").alias(f"label{s}")).join(_marked(described, s), f"id{s}")
+    apart = F.expr(f"token_a = token_b and id_a < id_b and label_a <> label_b and {_may_link()}")
+    return side("_a").join(side("_b"), apart).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -178,12 +192,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = F.count("*").over(Window.partitionBy("token"))
     entries = materialize(tokens.withColumn("met", met).where("met > 1").select("token", "id", "n"), "entries")
     inside = members.where("classes > 1")
-    wanted = entries.select("id").union(inside.select("class")).distinct()
-    sets = _sets_of(rows, wanted, kind)
-    labels = materialize(sets.select(F.col("id").alias("node")).distinct().withColumn("label", F.col("node")), "labels")
+    verified = lambda pairs: _verified(pairs, described.dropDuplicates(["id"]), rows, kind)
+    nodes = entries.select(F.col("id").alias("node")).union(members.join(entries, members["group"] == entries["id"], "left_semi").select("class"))
+    nodes = nodes.union(inside.select("class"))
+    labels = materialize(nodes.distinct().withColumn("label", F.col("node")), "labels")
 
     pairs = _through_leaders(entries, 0).union(inside.where("class <> group").select("group", "class"))
-    labels = relabel(labels, _verified(pairs, sets))
+    labels = relabel(labels, verified(pairs))
     grouped = members.select(F.col("group").alias("id"), "class")
     apart = materialize(entries.join(grouped, "id").select("token", F.col("class").alias("id"), "n"), "members")
     turn, joining = 1, True
@@ -193,13 +208,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         mixed = parts.groupBy("token").agg(F.count("*").alias("labels"), F.sum("rows").alias("all"), F.sum(F.col("rows") ** 2).alias("own"))
         mixed = mixed.where("labels > 1").withColumn("pairs", (F.col("all") ** 2 - F.col("own")) / 2)
         apart = materialize(named.join(mixed.select("token", "pairs", "all"), "token"), "members")
-        rows, pairs, before = apart.agg(F.count("*"), F.sum(F.col("pairs") / F.col("all")), F.countDistinct("label")).first()
-        if not rows:
+        left, pairs, before = apart.agg(F.count("*"), F.sum(F.col("pairs") / F.col("all")), F.countDistinct("label")).first()
+        if not left:
             break
-        if pairs <= PAIRS_PER_ROW * rows or not joining:
-            labels = relabel(labels, _verified(_all_pairs(apart, sets), sets))
+        if pairs <= PAIRS_PER_ROW * left or not joining:
+            labels = relabel(labels, verified(_all_pairs(apart, described)))
             break
-        labels = relabel(labels, _verified(_through_leaders(apart, turn), sets))
+        labels = relabel(labels, verified(_through_leaders(apart, turn)))
         after = apart.select("id").distinct().join(labels, apart["id"] == labels["node"]).select("label").distinct().count()
         joining = before - after > JOINED_PER_TURN * before
         turn += 1

@@ -7,10 +7,14 @@ import shutil
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import rowtide
 from rowtide.session import table_path
 
+#: Narrow rows that may be broadcast, some 16 MB.
+BROADCAST_ROWS = 500_000
+
 _shipped: set[str] = set()
 
 
@@ -32,3 +36,12 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table of the folder, with the package ready on the executors."""
     ship_package(spark)
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def with_few(rows: DataFrame, few: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows that carry texts with a written table of narrow rows, without moving texts if that table is small.
+
+    It is broadcast up to BROADCAST_ROWS rows; a larger one is shuffled with the texts.
+    """
+    small = few.count() <= BROADCAST_ROWS
+    return rows.join(F.broadcast(few) if small else few.hint("shuffle_hash"), on, how)
