@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rowtide.llm.text import SLICE_BYTES
 
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 250_000
 _NONE = np.int64(1) << 62
 #: A space followed by more white space.
 _SPACE_RUN = regex.compile(r" [^\S ]").search

@@ -15,14 +15,19 @@ from rowtide.session import table_path
 #: Narrow rows that may be broadcast, some 16 MB.
 BROADCAST_ROWS = 500_000
 
+#: Rows that go to Python at once: whole texts are long.
+ROWS_PER_BATCH = 1000
+
 _shipped: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once in each application.
 
-    Operators import it there, and a cluster need not have it installed.
+    Operators import it there, and a cluster need not have it installed.  The
+    session then passes texts to Python in small batches, to bound its memory.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_PER_BATCH))
     context = spark.sparkContext
     if context.applicationId in _shipped:
         return
