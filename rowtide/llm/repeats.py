@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.suffixes import deep_shallow_sort
@@ -141,14 +141,18 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = 20
                 yield pa.RecordBatch.from_arrays([*own.columns, *[pa.array(found[f], pa.int64()) for f in fields]], ["id", "version", *fields])
 
     stretches = rows.mapInArrow(cut, f"id {kind}, version long, " + ", ".join(f"{f} long" for f in fields))
-    by_anchor = Window.partitionBy("anchor")
-    by_content = Window.partitionBy("anchor", "one", "two")
-    met = stretches.withColumn("met", F.count("*").over(by_anchor)).where("met > 1")
-    met = met.withColumn("same", F.count("*").over(by_content)).withColumn("n", F.row_number().over(by_content.orderBy("id", "first")))
-    met = materialize(met.withColumn("kinds", F.sum((F.col("n") == 1).cast("int")).over(by_anchor)), "stretches")
-    alike = met.where("same > 1").select("id", "version", F.col("first").alias("start"), (F.col("first") + F.col("strings") + length - 1).alias("end"))
-
-    wanted = met.where("n = 1 and kinds > 1").select("id", "version", F.struct("first", "strings", "place", "anchor", "same", "kinds").alias("s"))
+    stretches = materialize(stretches, "stretches")
+    shared = stretches.groupBy("anchor").agg(F.count("*").alias("met")).where("met > 1").select("anchor")
+    met = materialize(stretches.join(shared, "anchor"), "met")
+    content = ["anchor", "one", "two"]
+    one_of = F.min(F.struct("id", "first", "version", "strings", "place")).alias("one_of")
+    kinds = materialize(met.groupBy(content).agg(F.count("*").alias("same"), one_of), "kinds")
+    alike = met.join(kinds.where("same > 1").select(content), content, "left_semi")
+    alike = alike.select("id", "version", F.col("first").alias("start"), (F.col("first") + F.col("strings") + length - 1).alias("end"))
+
+    several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    wanted = kinds.join(several, "anchor").select("one_of.*", "anchor", "same", "kinds")
+    wanted = wanted.select("id", "version", F.struct("first", "strings", "place", "anchor", "same", "kinds").alias("s"))
     wanted = wanted.groupBy("id", "version").agg(F.collect_list("s").alias("stretches"))
     texts = rows.select("id", "version", F.encode("text", "UTF-8").alias("bytes")).join(wanted.hint("shuffle_hash"), ["id", "version"])
     pieces = texts.select("id", "version", "bytes", F.explode("stretches").alias("s"))
