@@ -8,6 +8,8 @@ expressions, so they run inside whole-stage code generation.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,10 @@ EPOCH_NUMBER = r"^-?\d+$"
 BASE64_TEXT = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{4}|[A-Za-z0-9+/]{3}=|[A-Za-z0-9+/]{2}==)$"
 
 
+#: Epoch seconds of years 1 to 9999, the range of SQL timestamps.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -33,24 +39,29 @@ def iso_timestamp(text: Column | str) -> Column:
 def epoch_millis_timestamp(text: Column | str) -> Column:
     """Whole-number text as milliseconds since 1970-01-01 UTC."""
     t = _c(text)
-    return F.when(t.rlike(EPOCH_NUMBER), F.timestamp_millis(t.try_cast("bigint")))
+    return F.when(t.rlike(EPOCH_NUMBER), millis_to_timestamp(t))
 
 
 def epoch_micros_timestamp(text: Column | str) -> Column:
     """Whole-number text as microseconds since 1970-01-01 UTC."""
     t = _c(text)
-    return F.when(t.rlike(EPOCH_NUMBER), F.timestamp_micros(t.try_cast("bigint")))
+    micros = t.try_cast("bigint")
+    known = micros.between(FIRST_SECOND * 10**6, LAST_SECOND * 10**6 + 999_999)
+    return F.when(t.rlike(EPOCH_NUMBER) & known, F.timestamp_micros(micros))
 
 
 def epoch_days_date(text: Column | str) -> Column:
     """Whole-number text as days since 1970-01-01."""
     t = _c(text)
-    return F.when(t.rlike(EPOCH_NUMBER), F.date_from_unix_date(t.try_cast("int")))
+    days = t.try_cast("int")
+    known = days.between(FIRST_SECOND // 86_400, LAST_SECOND // 86_400)
+    return F.when(t.rlike(EPOCH_NUMBER) & known, F.date_from_unix_date(days))
 
 
 def millis_to_timestamp(ms: Column | str) -> Column:
-    """Epoch milliseconds (a number) as a timestamp."""
-    return F.timestamp_millis(_c(ms).try_cast("bigint"))
+    """Epoch milliseconds (a number or its text) as a timestamp; NULL outside years 1 to 9999."""
+    millis = _c(ms).try_cast("bigint")
+    return F.when(millis.between(FIRST_SECOND * 1000, LAST_SECOND * 1000 + 999), F.timestamp_millis(millis))
 
 
 def int_value(text: Column | str, data_type: str = "int") -> Column:
@@ -61,22 +72,23 @@ def int_value(text: Column | str, data_type: str = "int") -> Column:
 def base64_decimal(text: Column | str, precision: int = 10, scale: int = 2) -> Column:
     """Base64 of a big-endian two's-complement unscaled integer, as a decimal.
 
-    The bytes become hex, the hex an unsigned integer (``conv`` covers up to
-    eight bytes, far beyond any ``decimal(18, s)``), and the sign bit of the
-    first byte selects the two's-complement correction.  Arithmetic stays in
-    ``decimal(38, 0)``, so no digit passes through floating point.  Text that
-    is not base64, or a number outside ``decimal(precision, scale)``, is NULL.
+    Bytes that only extend the sign are removed; what is left of a
+    ``decimal(38, s)`` fits in sixteen bytes.  ``conv`` reads them as two halves,
+    and arithmetic stays in whole decimals, so no digit passes through floating
+    point.  Text that is not base64, or a number outside ``decimal(precision,
+    scale)``, is NULL.
     """
     t = _c(text)
-    hx = F.hex(F.unbase64(t))
-    nbytes = F.length(hx) / 2
-    unsigned = F.conv(hx, 16, 10).try_cast("decimal(38,0)")
-    negative = F.substring(hx, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
-    modulus = F.pow(F.lit(2), nbytes * 8).try_cast("decimal(38,0)")
-    signed = F.when(negative, unsigned - modulus).otherwise(unsigned)
-    scaled = signed / F.lit(10**scale).cast("decimal(38,0)")
-    ok = t.rlike(BASE64_TEXT) & (F.length(hx) <= 16)
-    return F.when(ok, scaled.try_cast(f"decimal({precision},{scale})"))
+    whole = F.hex(F.unbase64(t))
+    short = F.regexp_replace(whole, "^(?:(?:FF)+(?=[89A-F])|(?:00)+(?=[0-7]))", "")
+    negative = F.substring(short, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
+    filled = F.when(negative, F.lpad(short, 32, "F")).otherwise(F.lpad(short, 32, "0"))
+    half = lambda start: F.conv(F.substring(filled, start, 16), 16, 10).try_cast("decimal(20,0)")
+    two_64 = F.lit(Decimal(2**64))
+    high = F.when(negative, half(1) - two_64).otherwise(half(1))
+    number = F.try_add(F.try_multiply(high, two_64), half(17))
+    scaled = F.concat(number.cast("string"), F.lit(f"E-{scale}")).try_cast(f"decimal({precision},{scale})")
+    return F.when(t.rlike(BASE64_TEXT) & (F.length(short) <= 32), scaled)
 
 
 def decode_declared(text: Column | str, data_type: str, encoding: str | None) -> Column:

@@ -33,19 +33,21 @@ def files_per_partition(df: DataFrame, partition_by: list[str], target_bytes: in
 def compaction_plan(df: DataFrame, files: DataFrame, partition_by: list[str]) -> DataFrame:
     """Rows tagged with their output slot within their partition."""
     renamed = files.drop("_bytes").withColumnsRenamed({c: f"_p_{c}" for c in partition_by})
-    joined = df.join(renamed, [df[c].eqNullSafe(F.col(f"_p_{c}")) for c in partition_by], "left")
-    slot = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_files"))
+    row = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    rows = df.select("*", row.alias("_row"))
+    joined = rows.join(renamed, [rows[c].eqNullSafe(F.col(f"_p_{c}")) for c in partition_by], "left")
+    slot = F.pmod(F.col("_row"), F.col("_files"))
     return joined.select(*df.columns, slot.alias("_slot"))
 
 
 def compact(df: DataFrame, output: str, partition_by: list[str], target_bytes: int = TARGET_FILE_BYTES,
-            fmt: str = "parquet", max_writers: int = 100_000) -> None:
+            fmt: str = "parquet") -> None:
     """Rewrite ``df`` (a file-backed table) into ``output`` with few, large files.
 
     Each (partition, slot) pair hashes to exactly one writer task, so a
     partition never gets more files than its slots, whatever the writer
     count.  Writers are sized by bytes (about two per target file's worth
-    of data, at least the default parallelism, at most ``max_writers``),
+    of data, at least the default parallelism),
     and the explicit count keeps adaptive execution from merging them
     into a handful of tasks.
     """
@@ -54,7 +56,7 @@ def compact(df: DataFrame, output: str, partition_by: list[str], target_bytes: i
         totals = files.agg(F.sum("_files").alias("slots"), F.sum("_bytes").alias("bytes")).first()
         slots, nbytes = int(totals.slots or 1), int(totals.bytes or 0)
         by_size = 2 * max(1, -(-nbytes // target_bytes))
-        writers = max(df.sparkSession.sparkContext.defaultParallelism, min(slots, by_size, max_writers))
+        writers = max(df.sparkSession.sparkContext.defaultParallelism, min(slots, by_size))
         planned = compaction_plan(df, files, partition_by)
         (planned.repartition(writers, *[F.col(c) for c in partition_by], F.col("_slot")).drop("_slot")
          .write.mode("errorifexists").partitionBy(*partition_by).format(fmt).save(output))

@@ -2,14 +2,15 @@
 
 A record's value is UTF-8 JSON holding the envelope ``{before, after,
 source, op, ts_ms, transaction}``, either bare or wrapped as ``{"schema":
-..., "payload": <envelope>}``.  One ``from_json`` call parses both shapes:
-the schema below lists the envelope members at the top level and again under
-``payload``, and the parsed struct is unwrapped with ``when``.  The parse
-result is materialised once through a generator (``explode`` of a one-item
-array), so later filters on envelope fields do not re-run the JSON parser.
+..., "payload": <envelope>}``.  The value is parsed as the single item of an
+array, which rejects cut-short values and anything after the object.  The text
+of a ``payload`` object is parsed once more.  Each parse result is materialised
+through a generator (``explode`` of a one-item array), so later filters on
+envelope fields do not re-run the JSON parser.  Numbers that the parser would
+write differently, such as ``1.10``, are quoted first and so keep their text.
 
 Values that are not one whole JSON object are flagged ``corrupt`` through the
-parser's corrupt-record column instead of failing the job; a NULL value is a
+parser instead of failing the job; a NULL value is a
 tombstone.  Row images stay ``map<string,string>`` of JSON text forms, which
 keeps unknown or dropped columns harmless.
 """
@@ -28,8 +29,12 @@ _ENVELOPE_FIELDS = (
     "before map<string,string>, after map<string,string>, source map<string,string>, "
     "op string, ts_ms string, transaction map<string,string>"
 )
-_CORRUPT = "_corrupt_value"
-VALUE_SCHEMA = f"struct<payload: struct<{_ENVELOPE_FIELDS}>, {_ENVELOPE_FIELDS}, {_CORRUPT}: string>"
+VALUE_SCHEMA = f"array<struct<payload: string, {_ENVELOPE_FIELDS}>>"
+#: Strings, whole numbers of up to 18 digits and all else, then a number with a fraction, an exponent or more digits.
+_EXACT_NUMBER = (
+    r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++|-?+[0-9]{1,18}+(?![0-9.eE]))*+)'
+    r"(-?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)"
+)
 
 #: Columns added by :func:`decode_messages`.
 ENVELOPE_COLUMNS = [
@@ -47,17 +52,18 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     members, even when a cut-short value starts with readable members.
     Schema-change records decode with NULL ``op`` and images.
     """
-    parsed = F.from_json(
-        decoded_text("value"), VALUE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}
-    )
-    df = messages.select("*", F.explode(F.array(parsed)).alias("_env"))
-    env = F.col("_env")
+    exact = F.regexp_replace(decoded_text("value"), _EXACT_NUMBER, '$1"$2"')
+    parsed = F.from_json(F.concat(F.lit("["), exact, F.lit("]")), VALUE_SCHEMA)
+    df = messages.select("*", F.explode(F.array(parsed)).alias("_items"))
+    first = F.when(F.size("_items") == 1, F.get("_items", F.lit(0)))
+    inner = F.when(F.startswith(first["payload"], F.lit("{")), F.from_json(first["payload"], f"struct<{_ENVELOPE_FIELDS}>"))
+    df = df.select("*", F.explode(F.array(F.struct(first.alias("outer"), inner.alias("inner")))).alias("_env"))
     tombstone = F.col("value").isNull()
-    ok = (~tombstone) & env.isNotNull() & env.getField(_CORRUPT).isNull()
-    wrapped = ok & env.getField("payload").isNotNull()
+    ok = (~tombstone) & F.col("_env.outer").isNotNull()
+    wrapped = ok & F.col("_env.inner").isNotNull()
 
     def member(name: str) -> Column:
-        return F.when(ok, F.when(wrapped, env.getField("payload").getField(name)).otherwise(env.getField(name)))
+        return F.when(ok, F.when(wrapped, F.col("_env.inner")[name]).otherwise(F.col("_env.outer")[name]))
 
     return df.select(
         *[c for c in messages.columns],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowtide.operators.envelope import change_records, decode_messages, distinct_changes
 from rowtide.session import pin_utc, table_path
@@ -33,6 +34,17 @@ def distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_changes(changes(spark, tables_dir))
 
 
+def table_changes(spark: SparkSession, tables_dir: str, *names: str) -> DataFrame:
+    """Change records of some tables, copies included; only their topics are read and decoded."""
+    own = messages(spark, tables_dir).where(F.col("topic").isin(*[f"{SERVER}.{n}" for n in names]))
+    return change_records(own).where(F.col("table_name").isin(*names))
+
+
+def distinct_table_changes(spark: SparkSession, tables_dir: str, *names: str) -> DataFrame:
+    """Distinct changes of some tables; only their topics are read and decoded."""
+    return distinct_changes(table_changes(spark, tables_dir, *names))
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Any other table of the folder."""
     pin_utc(spark)

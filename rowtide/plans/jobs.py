@@ -12,11 +12,12 @@ from rowtide.functions.convert import (
     epoch_millis_timestamp,
     int_value,
     iso_timestamp,
+    millis_to_timestamp,
     utc_literal,
 )
 from rowtide.operators import state as st
 from rowtide.operators.rows import JOB_COLUMNS, typed_job_columns
-from rowtide.plans.common import CURRENT_STATE_SQL, DECODED_RECORDS_SQL, decoded, distinct, iso_sql
+from rowtide.plans.common import CURRENT_STATE_SQL, DECODED_RECORDS_SQL, decoded, distinct_table_changes, iso_sql
 from rowtide.plans.state import PERIOD_END, PERIOD_START
 
 JOB_TABLE = "ops.job"
@@ -30,7 +31,7 @@ def typed_job_state(state: DataFrame) -> DataFrame:
 
 
 def current_jobs(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
-    d = distinct(spark, tables_dir).where(F.col("table_name") == JOB_TABLE)
+    d = distinct_table_changes(spark, tables_dir, JOB_TABLE)
     state = st.state_as_of(d, as_of) if as_of else st.current_state(d)
     return typed_job_state(state)
 
@@ -84,7 +85,7 @@ def jobs_running_per_hour(spark: SparkSession, tables_dir: str, start: datetime
 
 def state_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How jobs move between states, counted from distinct updates."""
-    u = distinct(spark, tables_dir).where((F.col("table_name") == JOB_TABLE) & (F.col("op") == "u"))
+    u = distinct_table_changes(spark, tables_dir, JOB_TABLE).where(F.col("op") == "u")
     frm, to = F.col("before")["state"], F.col("after")["state"]
     return u.where(~frm.eqNullSafe(to)).groupBy(frm.alias("from_state"), to.alias("to_state")).agg(
         F.count(F.lit(1)).alias("transitions")
@@ -105,7 +106,7 @@ def late_landed_rows(spark: SparkSession, tables_dir: str, topic: str = JOB_TOPI
         "topic", "partition", "offset",
         int_value(F.col("after")["id"]).alias("id"),
         iso_timestamp(F.col("after")["start_date"]).alias("start_date"),
-        F.timestamp_millis("ts_ms").alias("captured_at"),
+        millis_to_timestamp("ts_ms").alias("captured_at"),
     ).where(F.col("start_date").isNotNull())
     hours = (F.unix_micros("captured_at") - F.unix_micros("start_date")) / F.lit(3_600_000_000.0)
     return rows.select("*", hours.alias("lateness_h")).where(F.col("lateness_h") > min_hours)
@@ -143,7 +144,7 @@ def predict_job_failure(spark: SparkSession, tables_dir: str,
         F.col("state").isin("success", "failed") & F.col("start_date").isNotNull()
     ).select(
         "id", "start_date",
-        F.coalesce(F.nullif(F.regexp_extract("dag_id", "^([A-Za-z]+)", 1), F.lit("")), F.lit("<none>")).alias("dag"),
+        F.coalesce(F.nullif(F.regexp_extract("dag_id", "^([\\p{L}\\p{N}]\\p{L}*)", 1), F.lit("")), "dag_id", F.lit("<none>")).alias("dag"),
         F.coalesce(F.col("job_type"), F.lit("<none>")).alias("jtype"),
         F.coalesce(F.col("hostname"), F.lit("<none>")).alias("host"),
         F.coalesce(F.col("executor_class"), F.lit("<none>")).alias("executor"),

@@ -19,7 +19,7 @@ from rowtide.operators.envelope import decode_messages
 from rowtide.operators.rows import LANDED_SCHEMA, PARTITION_COLUMNS, time_partitions, typed_job_columns
 from rowtide.session import path_has_entries, pin_utc
 
-#: CSV options that keep microseconds, spaces, quotes and NULL-vs-empty.
+#: CSV options that keep microseconds, spaces, quotes, line ends and NULL-vs-empty; NULL is written as \N.
 CSV_OPTIONS = {
     "header": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -28,25 +28,33 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "quoteAll": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
+    "lineSep": "\n",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "PERMISSIVE"}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "PERMISSIVE"}
 
 
-def job_rows(messages: DataFrame, on_empty: str = "keep") -> DataFrame:
+#: Hash of a record's topic, partition and offset, which spreads rows over writers.
+RECORD = "_record"
+#: Times as many writers for rows without a time, which share one partition.
+WRITERS_WITHOUT_TIME = 16
+
+
+def job_rows(messages: DataFrame, on_empty: str = "keep", with_record: bool = False) -> DataFrame:
     """Typed job rows with hour partitions, one per record of the job topic.
 
     ``on_empty="keep"`` lands records without an after image (deletes,
     tombstones, corrupt values) as all-NULL rows, one per record;
-    ``"drop"`` leaves them out.
+    ``"drop"`` leaves them out.  ``with_record`` adds the column RECORD.
     """
     if on_empty not in ("keep", "drop"):
         raise ValueError("on_empty must be 'keep' or 'drop'")
     decoded = decode_messages(messages)
     if on_empty == "drop":
         decoded = decoded.where(F.col("after").isNotNull())
-    return time_partitions(decoded.select(*typed_job_columns("after")), "start_date")
+    record = [F.xxhash64("topic", "partition", "offset").alias(RECORD)] if with_record else []
+    return time_partitions(decoded.select(*typed_job_columns("after"), *record), "start_date")
 
 
 def ensure_sink_owns_checkpoint(spark: SparkSession, output: str, checkpoint: str) -> None:
@@ -90,8 +98,10 @@ def start_landing(
     spark = rows.sparkSession
     ensure_sink_owns_checkpoint(spark, output, checkpoint)
     if writers_per_partition:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(writers_per_partition))
-        rows = rows.repartition(*[F.col(c) for c in partition_by], salt)
+        record = F.col(RECORD) if RECORD in rows.columns else F.xxhash64(*rows.columns)
+        writers = F.when(F.col(partition_by[-1]).isNull(), writers_per_partition * WRITERS_WITHOUT_TIME).otherwise(writers_per_partition)
+        rows = rows.repartition(*[F.col(c) for c in partition_by], F.pmod(record, writers))
+    rows = rows.drop(RECORD)
     writer = (
         rows.writeStream.format(fmt)
         .outputMode("append")
@@ -133,7 +143,7 @@ def land_changes(
     records not landed before.
     """
     pin_utc(messages.sparkSession)
-    query = start_landing(job_rows(messages, on_empty), output, checkpoint, fmt=fmt, trigger=trigger,
+    query = start_landing(job_rows(messages, on_empty, bool(writers_per_partition)), output, checkpoint, fmt=fmt, trigger=trigger,
                           writers_per_partition=writers_per_partition)
     if trigger and "processingTime" in trigger:
         run_to_completion(query)
