@@ -6,7 +6,7 @@ import datetime as dt
 import decimal
 import os
 
-TABLES = ["topic_messages", "schema_history_records", "source_columns", "product_rows_early", "product_rows_late"]
+TABLES = ["documents", "topic_messages", "schema_history_records", "source_columns", "product_rows_early", "product_rows_late"]
 
 
 def norm(v):
