@@ -25,6 +25,7 @@ from rowtide.llm.text import SLICE_BYTES
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PIECES = 250_000
 _NONE = np.int64(1) << 62
+_MARKS = frozenset(".,!?;:")
 #: A space followed by more white space.
 _SPACE_RUN = regex.compile(r" [^\S ]").search
 
@@ -139,19 +140,19 @@ class BytePairCodec:
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of single words by key, as little-endian uint32 bytes; words of like length share trees."""
-        by_width: dict[int, list[str]] = {}
         if self.folds:
-            coded = {w: w.encode() for w in words}
+            coded = [w.encode() for w in words]
         else:
-            coded = {w: (w[1:] if w[0] == "\0" else " " + w).encode() for w in words}
-        for w, raw in coded.items():
-            by_width.setdefault(max(2, 1 << (len(raw) - 1).bit_length()), []).append(w)
-        out: dict[str, bytes] = {}
-        for width, group in by_width.items():
-            step = max(1, (1 << 15) // width)
-            for k in range(0, len(group), step):
-                part = group[k : k + step]
-                out.update(zip(part, self._merge_all([coded[w] for w in part], width), strict=True))
+            coded = [(w[1:] if w[0] == "\0" else " " + w).encode() for w in words]
+        size = np.fromiter(map(len, coded), np.int64, len(coded))
+        order = np.argsort(size, kind="stable")
+        size, at, out = size[order], 0, {}
+        while at < len(order):
+            width = max(2, 1 << (int(size[at]) - 1).bit_length())
+            end = min(int(np.searchsorted(size, width, side="right")), at + max(1, (1 << 16) // width))
+            part = order[at:end].tolist()
+            out.update(zip([words[i] for i in part], self._merge_all([coded[i] for i in part], width), strict=True))
+            at = end
         return out
 
     def _parts(self, text: str) -> list[str]:
@@ -169,31 +170,37 @@ class BytePairCodec:
         parts[0] = "\0" + parts[0]
         return parts
 
+    def _plain(self, word: str) -> bool:
+        """Whether a word only needs lower-casing where the file folds: Latin-1 letters are composed already."""
+        return word.isalpha() and (not self.folds or word.isascii() or max(word) < "\u0100")
+
     def _words(self, part: str) -> list[str]:
         """The words of a piece, as keys of their own."""
-        if part.isalpha():
-            if not self.folds:
-                return [part]
-            if part.isascii():
-                return [part.lower()]
-        elif part[:-1].isalpha() and part[-1] in ".,!?;:" and (not self.folds or part.isascii()):
-            return [part[:-1].lower(), part[-1]] if self.folds else [part[:-1], "\0" + part[-1]]
+        stem, end = part[:-1], part[-1:]
+        if end in _MARKS and self._plain(stem):
+            return [stem.lower(), end] if self.folds else [stem, "\0" + end]
         if self.folds:
             return self.find("".join([c.lower() for c in unicodedata.normalize("NFC", part)]))
         found = self.find(part[1:] if part[:1] == "\0" else " " + part)
         return [w[1:] if w[0] == " " and len(w) > 1 else "\0" + w for w in found]
 
     def _learn(self, parts: set[str]) -> None:
-        """Put the ids of new pieces into ``known``; what was known before the last turn-over comes back."""
+        """Put the ids of new pieces and their words into ``known``; what was known before the last turn-over comes back."""
         if len(self.known) > REMEMBERED_PIECES:
             self.earlier, self.known = self.known, {}
-        back = parts & self.earlier.keys()
-        self.known.update({p: self.earlier[p] for p in back})
-        words = {p: self._words(p) for p in parts - back}
-        own = {w for found in words.values() for w in found} - self.known.keys()
-        ids = self.encode_words(list(own))
-        ids.update({w: self.known[w] for found in words.values() for w in found if w not in own})
-        self.known.update({p: b"".join([ids[w] for w in found]) for p, found in words.items()})
+        known, earlier = self.known, self.earlier
+        back = parts & earlier.keys()
+        known.update(zip(back, map(earlier.__getitem__, back), strict=True))
+        parts = parts - back
+        single = [p for p in parts if self._plain(p)]
+        mixed = list(parts.difference(single))
+        words = [self._words(p) for p in mixed]
+        keys = [p.lower() for p in single] if self.folds else single
+        known.update(self.encode_words(list(set(keys).union(*words) - known.keys())))
+        get = known.__getitem__
+        if self.folds:
+            known.update(zip(single, map(get, keys), strict=True))
+        known.update({p: b"".join(map(get, found)) for p, found in zip(mixed, words, strict=True)})
 
     def encode_slice(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian uint32 bytes."""
