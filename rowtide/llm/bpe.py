@@ -164,7 +164,7 @@ class BytePairCodec:
         """
         if self.folds:
             return text.replace("\n", " ").split(" ")
-        if "  " in text or _SPACE_RUN(text):
+        if "  " in text or "\0" in text or _SPACE_RUN(text):
             return ["\0" + w for w in self.find(text)]
         parts = text.split(" ")
         parts[0] = "\0" + parts[0]
@@ -182,7 +182,7 @@ class BytePairCodec:
         if self.folds:
             return self.find("".join([c.lower() for c in unicodedata.normalize("NFC", part)]))
         found = self.find(part[1:] if part[:1] == "\0" else " " + part)
-        return [w[1:] if w[0] == " " and len(w) > 1 else "\0" + w for w in found]
+        return [w[1:] if w[0] == " " and w[1:2] not in ("", "\0") else "\0" + w for w in found]
 
     def _learn(self, parts: set[str]) -> None:
         """Put the ids of new pieces and their words into ``known``; what was known before the last turn-over comes back."""
