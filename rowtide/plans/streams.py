@@ -21,13 +21,8 @@ def stream_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedupe_within_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each change record once, de-duplicated with watermark-bounded state."""
-    root = new_work_dir(spark, "stream-dedupe")
-    sc.dedupe_within_watermark(_stream(spark, tables_dir), f"{root}/data", f"{root}/checkpoint")
-    return spark.read.schema(
-        "topic string, row_key string, binlog_file string, binlog_pos bigint, binlog_row int, op string, "
-        "commit_ts timestamp"
-    ).parquet(f"{root}/data")
+    """Each change record once, compared only with changes recorded within 15 seconds of it."""
+    return sc.dedupe_within_delay(_stream(spark, tables_dir), new_work_dir(spark, "stream-dedupe"))
 
 
 def stream_hourly_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ change identity): each micro-batch looks up only its own changes in the
 state store, which is partitioned by key hash and checkpointed.  Results
 that must be exact under any batching and record order (current state,
 hourly counts, sessions) are then maintained in versioned tables from
-``foreachBatch``.  The watermark variant bounds its state by time instead.
+``foreachBatch``.  De-duplication within a delay bounds its state by record
+time instead.
 """
 
 from __future__ import annotations
@@ -96,19 +97,47 @@ def maintain_current_state(messages: DataFrame, root: str, trigger: dict | None
     return final.where(F.col("last_op") != "d").select(*STATE_COLUMNS)
 
 
-def dedupe_within_watermark(messages: DataFrame, output: str, checkpoint: str, delay: str = "15 seconds") -> None:
-    """Drop repeated and republished change records with time-bounded state.
+def dedupe_within_delay(messages: DataFrame, root: str, delay_s: int = 15) -> DataFrame:
+    """Each change record once, where copies lie at most ``delay_s`` seconds apart by record time.
 
-    Copies of a change arrive within ``delay`` of each other by record
-    timestamp, so the de-duplication state is dropped once the watermark
-    passes and never grows with the log.
+    A batch is compared only with changes written before whose record time is
+    within the delay of its own.  So the work follows the time that a batch
+    spans, and a record that arrives late is still kept.  Records without a
+    time are compared with all that a batch's newest record allows.
     """
-    pin_utc(messages.sparkSession)
-    rows = change_records(messages).withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(CHANGE_ID)
-    out = rows.select("topic", "row_key", "binlog_file", "binlog_pos", "binlog_row", "op", "commit_ts")
-    q = (out.writeStream.format("parquet").outputMode("append").option("path", output)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    spark = messages.sparkSession
+    pin_utc(spark)
+    path = f"{root}/changes"
+    kept = [*CHANGE_ID, "op", "commit_ts"]
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        if batch_id in vt.committed(s, path):
+            return
+        earlier = vt.read_batches(s, path, up_to=batch_id - 1)
+        batch.persist()
+        try:
+            fresh = batch.dropDuplicates(CHANGE_ID)
+            if earlier is not None:
+                first, last = batch.agg(F.min("recorded_us"), F.max("recorded_us")).first()
+                if first is None:
+                    return
+                near = earlier.where(F.col("recorded_us").between(first - delay_s * 1_000_000, last + delay_s * 1_000_000))
+                same = [fresh[c].eqNullSafe(near[c]) for c in CHANGE_ID]
+                fresh = fresh.join(near, same, "left_anti")
+            fresh.write.mode("errorifexists").parquet(vt.attempt_path(path, batch_id))
+        finally:
+            batch.unpersist()
+
+    recorded = F.coalesce(F.unix_micros("timestamp"), F.lit(0)).alias("recorded_us")
+    q = (change_records(messages).select(*kept, recorded).writeStream.foreachBatch(apply)
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     _finish(q)
+    out = vt.read_batches(spark, path)
+    if out is None:
+        return spark.createDataFrame([], "topic string, row_key string, binlog_file string, binlog_pos bigint, "
+                                         "binlog_row int, op string, commit_ts timestamp")
+    return out.select(*kept)
 
 
 def hourly_change_counts(messages: DataFrame, root: str) -> DataFrame:

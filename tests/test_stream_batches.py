@@ -62,3 +62,11 @@ def test_sessions_any_batching(spark, sf0001, staged):
     got = run_twice(spark, staged, sc.update_sessions)
     want = sc.sessions_of(distinct(spark, sf0001))
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_dedupe_keeps_late_changes(spark, sf0001, staged):
+    from rowtide.plans.common import distinct
+
+    got = run_twice(spark, staged, sc.dedupe_within_delay)
+    want = distinct(spark, sf0001).select(got.columns)
+    assert rows_of(got.collect()) == rows_of(want.collect())
