@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions.convert import millis_to_timestamp
 from rowtide.operators.envelope import POSITION, with_row_key
 from rowtide.operators.sequence import sequence
 from rowtide.session import materialize
@@ -19,6 +20,8 @@ from rowtide.sources.topics import MESSAGE_COLUMNS
 
 #: Offsets per ordered slice when scanning a partition in offset order.
 OFFSET_SLICE = 1 << 20
+#: Ops of records that show their transaction was published.
+PUBLISHED_OPS = ["c", "u", "d", "t"]
 
 
 def topic_summary(messages: DataFrame) -> DataFrame:
@@ -133,3 +136,31 @@ def republish_bursts(changes: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("republished"), F.min("timestamp").alias("first_ts"),
              F.max("timestamp").alias("last_ts"))
     )
+
+
+def gtid_gaps(decoded: DataFrame) -> DataFrame:
+    """Runs of transaction numbers that a server must have used but no record carries.
+
+    Takes decoded records.  A GTID is ``server:number``; other forms, and
+    records that are no row change or truncate, are ignored.  Each server's
+    numbers are scanned in slices, so one busy server spreads over many tasks.
+    """
+    gtid = F.col("source")["gtid"]
+    carried = decoded.where(F.col("op").isin(PUBLISHED_OPS)).select(
+        F.regexp_extract(gtid, "(?s)^(.*):([0-9]+)$", 1).alias("server_uuid"),
+        F.regexp_extract(gtid, "(?s)^(.*):([0-9]+)$", 2).try_cast("bigint").alias("number"),
+        millis_to_timestamp(F.col("source")["ts_ms"].try_cast("bigint")).alias("commit_ts"),
+    ).where(F.col("number").isNotNull())
+    published = materialize(carried.groupBy("server_uuid", "number").agg(
+        F.min("commit_ts").alias("earliest"), F.max("commit_ts").alias("latest")
+    ).withColumn("_slice", F.expr(f"number div {OFFSET_SLICE}")), "published-transactions")
+    seq = sequence(published, ["server_uuid"], ["number"], "_slice", carry=["number", "latest"])
+    before = F.col("prev.number")
+    return seq.where(F.col("number") > before + 1).select(
+        "server_uuid",
+        (before + 1).alias("first_missing"),
+        (F.col("number") - 1).alias("last_missing"),
+        (F.col("number") - before - 1).alias("missing"),
+        F.col("prev.latest").alias("last_before"),
+        F.col("earliest").alias("first_after"),
+    )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators import filters, records
-from rowtide.operators.envelope import NATURAL_KEY
+from rowtide.operators.envelope import NATURAL_KEY, decode_messages
 from rowtide.plans.common import DECODED_RECORDS_SQL, changes, decoded, distinct, messages
-from rowtide.sources.topics import MESSAGE_COLUMNS
+from rowtide.session import pin_utc, table_path
+from rowtide.sources.topics import MESSAGE_COLUMNS, read_messages
 from rowtide.sources.topics import replay_topic as replay
 
 
@@ -29,6 +30,12 @@ def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.offset_gaps(messages(spark, tables_dir))
 
 
+def gtid_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions of the branch servers that the capture never published."""
+    pin_utc(spark)
+    return records.gtid_gaps(decode_messages(read_messages(spark, table_path(tables_dir, "branch_messages"))))
+
+
 def compacted_topic_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What a log-compacted topic would retain."""
     return records.compacted_topic_view(messages(spark, tables_dir))

@@ -112,11 +112,9 @@ def test_schema_conformance(spark, tdir, dec, declared):
         v = e["v"]
         for t in v.get("tableChanges") or []:
             name = t["id"].replace('"', "")
-            at = v["position"]["ts_sec"]
+            at = (v["position"]["ts_sec"], v["position"]["file"], v["position"]["pos"])
             if name not in latest or latest[name][0] < at:
-                latest[name] = (at, {c["name"] for c in t["table"]["columns"]})
-            elif latest[name][0] == at:
-                latest[name][1].update(c["name"] for c in t["table"]["columns"])
+                latest[name] = (at, {c["name"] for c in (t.get("table") or {}).get("columns") or []})
     want = []
     for tname, cols in declared.items():
         decl = {c["column_name"] for c in cols}
@@ -124,7 +122,7 @@ def test_schema_conformance(spark, tdir, dec, declared):
         seen = set()
         for d in dec:
             if pyref.is_change(d) and d["table_name"] == tname and d["after"] is not None:
-                if at is None or d["commit_ts"] >= dt.datetime(1970, 1, 1) + dt.timedelta(seconds=at):
+                if at is None or d["commit_ts"] >= dt.datetime(1970, 1, 1) + dt.timedelta(seconds=at[0]):
                     seen.update(d["after"])
         for c in decl | hist | seen:
             want.append((tname, c, c in decl, c in hist, c in seen))
