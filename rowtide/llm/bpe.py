@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,7 @@ class BytePairCodec:
             self.token_bytes[i] = bytes(byte_of[c] for c in core if c in byte_of) + end
         for token, i in added.items():
             self.token_bytes[i] = token.encode()
+        self.token_column = pa.array(self.token_bytes, pa.large_binary())
         self.added_ids = {"\0\0" + t: i.to_bytes(4, "little") for t, i in added.items()}
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
@@ -242,6 +244,18 @@ class BytePairCodec:
         return b"".join([table[i] for i in ids]).decode("utf-8", "replace")
 
 
+    def decode_column(self, column: pa.Array) -> pa.Array:
+        """As ``decode`` for an Arrow column of lists; null is an empty text."""
+        found = self.token_column.take(column.flatten())
+        if not len(found):
+            return pa.array([""] * len(column), pa.string())
+        sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
+        starts = np.frombuffer(found.buffers()[1], np.int64)[found.offset :]
+        edges = starts[np.concatenate([[0], np.cumsum(sizes)])].tolist()
+        raw = memoryview(found.buffers()[2])
+        return pa.array([str(raw[a:b], "utf-8", "replace") for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.string())
+
+
 @lru_cache(4)
 def codec(definition: str) -> BytePairCodec:
     """The codec of a tokenizer file's text, made once in each Python worker."""
@@ -275,8 +289,7 @@ def decode(spark: SparkSession, ids: Column, definition: str) -> Column:
 
     @F.arrow_udf("string")
     def decoded(column: pa.Array) -> pa.Array:
-        own = codec(shared.value)
-        return pa.array([own.decode(x or []) for x in column.to_pylist()], pa.string())
+        return codec(shared.value).decode_column(column)
 
     return decoded(ids)
 
