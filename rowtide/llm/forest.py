@@ -48,14 +48,15 @@ def _best_in_page(key: tuple, queries: pd.DataFrame, points: pd.DataFrame, k: in
         return empty
     points = points.drop_duplicates("point")  # a page may hold parts of several trees
     data, ids, found = np.stack(points["vector"]), points["point"].to_numpy(), []
-    asked = queries["query"].to_numpy()
+    asked, least = queries["query"].to_numpy(), queries["least"].to_numpy()
     for at in range(0, len(queries), 512):
         rows = np.stack(queries["vector"].iloc[at : at + 512])
         scores = rows @ data.T
         keep = min(k, len(ids))
         top = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
-        row = np.arange(len(rows))[:, None]
-        found.append(pd.DataFrame({"query": np.repeat(asked[at : at + 512], keep), "point": ids[top].ravel(), "score": scores[row, top].ravel()}))
+        best = np.take_along_axis(scores, top, axis=1)
+        row, col = np.nonzero(best >= least[at : at + 512, None])
+        found.append(pd.DataFrame({"query": asked[at + row], "point": ids[top[row, col]], "score": best[row, col]}))
     return pd.concat(found)
 
 
@@ -70,7 +71,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "id", vec
 
     Equal vectors are one point that carries its ``k + 1`` smallest ids, which
     is all that any answer can use.  Each tree keeps the points in order of
-    their hash strings, in pages of bounded size.  A query first descends to
+    their hash strings, in pages of PAGE_ROWS.  A query first descends to
     the page with its longest matching prefixes in every tree.  What it finds
     there tells how far all trees must ascend together: to the prefix length at
     which a neighbour as near as its ``k``-th is in one of the subtrees with
@@ -99,8 +100,13 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "id", vec
     coded = materialize(points.select("point", "vector", hashed("vector").alias("codes")), "codes")
     pages = max(1, -(-total * trees // PAGE_ROWS))
     arrays = coded.select("point", "vector", F.posexplode("codes").alias("tree", "code"))
-    arrays = arrays.repartitionByRange(pages, "tree", "code", "point").withColumn("page", F.spark_partition_id())
-    arrays = materialize(arrays, "sorted-arrays")
+    arrays = arrays.repartitionByRange(pages, "tree", "code", "point").sortWithinPartitions("tree", "code", "point")
+    place = F.monotonically_increasing_id()
+    arrays = materialize(arrays.withColumn("part", F.shiftright(place, 33)).withColumn("at", place.bitwiseAND((1 << 33) - 1)), "sorted-arrays")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = arrays.groupBy("part").count().select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    page = F.expr(f"cast((start + at) div {PAGE_ROWS} as int)")
+    arrays = arrays.join(F.broadcast(starts), "part").select("point", "vector", "tree", "code", page.alias("page"))
     listed = arrays.groupBy("page").agg(F.min(F.struct("tree", "code")).alias("low"), F.max(F.struct("tree", "code")).alias("high"))
     directory = listed.select("page", "low.*", F.col("high.tree").alias("t2"), F.col("high.code").alias("c2")).orderBy("page").toPandas()
     low = (directory["tree"].to_numpy(np.int64) << HASH_BITS) + directory["code"].to_numpy()
@@ -129,7 +135,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "id", vec
 
     def visit(routed: DataFrame) -> DataFrame:
         """The best points of each page for the queries sent there; a page is repeated for each block of queries."""
-        sent = routed.select("query", "vector", F.explode("pages").alias("page"), F.pmod(F.xxhash64("query"), F.lit(parts)).alias("block"))
+        sent = routed.select("query", "vector", "least", F.explode("pages").alias("page"), F.pmod(F.xxhash64("query"), F.lit(parts)).alias("block"))
         held = arrays.select("point", "vector", "page", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("block"))
         found = sent.groupBy("page", "block").cogroup(held.groupBy("page", F.col("block").cast("long")))
         return found.applyInPandas(lambda key, q, p: _best_in_page(key, q, p, k + 1), result)
@@ -138,11 +144,14 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "id", vec
     # Products of whole blocks may differ in the last bit between pages, so one copy of each pair is kept.
     merged = lambda found: found.groupBy("query", "point").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
     descended = seekers.withColumn("pages", subtree_pages("codes", F.lit(HASH_BITS)))
-    near = materialize(merged(visit(descended)), "descended")
+    near = materialize(merged(visit(descended.withColumn("least", F.lit(float("-inf"))))), "descended")
     norm = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, x: a + x * x))
-    farthest = near.groupBy("query").agg(F.min_by("point", "score").alias("point"), F.min("score").alias("score"))
+    kth = F.when(F.count("*") > k, F.min("score")).otherwise(float("-inf"))
+    farthest = near.groupBy("query").agg(F.min_by("point", "score").alias("point"), kth.alias("score"))
     farthest = farthest.join(points.select("point", norm(F.col("vector")).alias("norm")), "point").select("query", "score", "norm")
     climbing = descended.join(farthest, "query").withColumn("length", ascent(F.col("score") / F.col("norm") / norm(F.col("vector"))))
+    # Pages need only tell what is as near as the k-th so far, but for rounding.
+    climbing = climbing.withColumn("least", F.col("score") - F.abs("score") * 1e-9 - 1e-12)
     climbing = climbing.withColumn("pages", F.array_except(subtree_pages("codes", "length"), "pages"))
     wide = visit(climbing).unionByName(near.select("query", "point", "score"))
     best = merged(wide).select("query", "point")
