@@ -143,6 +143,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = 20
     stretches = rows.mapInArrow(cut, f"id {kind}, version long, " + ", ".join(f"{f} long" for f in fields))
     stretches = materialize(stretches, "stretches")
     shared = stretches.groupBy("anchor").agg(F.count("*").alias("met")).where("met > 1").select("anchor")
+    shared = materialize(shared, "shared")  # a join of written tables can be split where an anchor is hot
     met = materialize(stretches.join(shared, "anchor"), "met")
     content = ["anchor", "one", "two"]
     one_of = F.min(F.struct("id", "first", "version", "strings", "place")).alias("one_of")
