@@ -99,11 +99,12 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's expected toxicity grade, learned from ``labels``, and whether it is nearer to toxic than to clean."""
+    """Every document's expected toxicity grade, learned from ``labels``, and whether that is high enough to count as toxic."""
     docs = read_input(spark, sf_dir, "documents").select("doc_id", "text")
     graded = docs.join(read_input(spark, sf_dir, "labels").select("doc_id", "toxic"), "doc_id")
     model = severity.train(graded, "doc_id", "text", "toxic")
-    return docs.select("doc_id", severity.severity(F.col("text"), model).alias("severity")).withColumn("toxic", F.col("severity") >= 0.5)
+    least = model.cutoff(1) if model else float("inf")
+    return docs.select("doc_id", severity.severity(F.col("text"), model).alias("severity")).withColumn("toxic", F.col("severity") >= least)
 
 
 def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
