@@ -171,7 +171,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     that repeat an id count as linked.  Other columns are ignored.
 
     Equal sets are one class.  Classes of equal size and prefix form a group,
-    and groups that share a token of their prefixes are candidates.  Links
+    and groups that share a token of their prefixes are candidates.  A group of
+    three classes or more keeps a token that no other has, as its members may
+    be linked to each other but not to its leader.  Links
     matter here only for what they connect, so members of a token first meet
     one leader.  What is still apart then is paired in full, unless the pairs
     would be many: then other leaders take their turn as long as they link
@@ -187,10 +189,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = classes.groupBy("n", "ahead").agg(F.min("class").alias("group"), F.count("*").alias("classes"))
     members = materialize(classes.join(groups, ["n", "ahead"]).select("class", "group", "n", "classes"), "groups")
 
-    leaders = members.select(F.col("group").alias("id")).distinct().hint("shuffle_hash")
-    tokens = filled.join(leaders, "id", "left_semi").select("id", "n", F.explode("prefix").alias("token"))
+    leaders = members.groupBy(F.col("group").alias("id")).agg(F.max("classes").alias("classes")).hint("shuffle_hash")
+    tokens = filled.join(leaders, "id").select("id", "n", "classes", F.posexplode("prefix").alias("place", "token"))
     met = F.count("*").over(Window.partitionBy("token"))
-    entries = materialize(tokens.withColumn("met", met).where("met > 1").select("token", "id", "n"), "entries")
+    wanted = tokens.withColumn("met", met).where("met > 1 or (classes > 2 and place = 0)")
+    entries = materialize(wanted.select("token", "id", "n"), "entries")
     inside = members.where("classes > 1")
     verified = lambda pairs: _verified(pairs, described.dropDuplicates(["id"]), rows, kind)
     nodes = entries.select(F.col("id").alias("node")).union(members.join(entries, members["group"] == entries["id"], "left_semi").select("class"))
