@@ -8,13 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import bpe, exact, forest, language, packing, repeats, severity, sharding, similarity
+from rowtide.llm import bpe, clustering, exact, forest, language, negatives, packing, quality, repeats, severity, sharding, similarity
 from rowtide.llm.tables import read_input
 from rowtide.session import materialize
 
 SHARDS = 24
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
+#: Documents of at least this chance to be good count as good.
+LEAST_QUALITY = 0.3
 
 EXACT_DUPLICATES_SQL = r"""
 WITH texts AS (
@@ -122,3 +124,31 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the smallest ``doc_id`` that links of similar word shingles lead to."""
     return similarity.near_duplicates(read_input(spark, sf_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's cluster among eight, after ten rounds, with distances and inertia in exact integers."""
+    found = clustering.cluster(read_input(spark, sf_dir, "embeddings"), "vec_id", "embedding")
+    digest = clustering.centroid_digest(F.col("centroid"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def contrastive_triples(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near rows of the same label and hard negatives of others, for every fiftieth vector.
+
+    Every seventh vector counts as of the next label, which gives labels some noise.
+    """
+    next_label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_input(spark, sf_dir, "embeddings").withColumn("label", next_label)
+    return negatives.hard_negatives(rows, rows.where("vec_id % 50 = 0"), "vec_id", "embedding")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is a good text, learned from those that ``labels`` trusts among four fifths of all."""
+    docs = read_input(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    learned = docs.where(~held_out)
+    trusted = learned.join(read_input(spark, sf_dir, "labels").where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    network = quality.train(trusted, learned, "doc_id", "text")
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality(F.col("text"), network).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
