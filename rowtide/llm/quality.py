@@ -109,10 +109,11 @@ def estimated_prior(good: np.ndarray, unsorted: np.ndarray) -> float:
     it is surest.  The lower end of its range is returned, as the risk turns
     useless with a share that is too high and hardly suffers from a low one.
     """
-    ranked, unsorted = np.sort(good), np.sort(unsorted)
-    of_good, of_unsorted = (1 - np.searchsorted(x, ranked) / len(x) for x in (ranked, unsorted))
+    good, unsorted = np.sort(good), np.sort(unsorted)
+    levels = good[: -(-len(good) // 2)]
+    of_good, of_unsorted = (1 - np.searchsorted(x, levels) / len(x) for x in (good, unsorted))
     spread = lambda share, n: share * (1 - share) / n
-    error = MARGIN * np.sqrt(spread(of_good, len(ranked)) + spread(of_unsorted, len(unsorted))) / of_good
+    error = MARGIN * np.sqrt(spread(of_good, len(good)) + spread(of_unsorted, len(unsorted))) / of_good
     ratio = of_unsorted / of_good
     best = int(np.argmin(ratio + error))
     return float(np.clip(ratio[best] - error[best], 0.05, 0.95))

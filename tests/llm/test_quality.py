@@ -27,10 +27,11 @@ def test_held_out_texts_are_told_apart(spark):
 
 
 def test_prior_is_close_and_not_above():
-    rng = np.random.default_rng(4)
-    good = rng.beta(20, 4, 3000)
-    mixed = np.concatenate([rng.beta(20, 4, 2100), rng.beta(4, 20, 900)])
-    assert 0.6 < quality.estimated_prior(good, mixed) <= 0.72
+    for seed in range(8):
+        rng = np.random.default_rng(seed)
+        good = rng.beta(8, 2, 3000)
+        mixed = np.concatenate([rng.beta(8, 2, 2100), rng.beta(2, 8, 900)])
+        assert 0.55 < quality.estimated_prior(good, mixed) <= 0.72
 
 
 def test_features_of_each_text_are_its_own():
