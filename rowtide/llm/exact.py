@@ -33,7 +33,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = hashed.groupBy("hash").agg(F.min("id").alias("keep"), F.count("*").alias("size"))
     shared = groups.where("size > 1")
     members = hashed.select("id", "hash").distinct().join(shared, "hash").select("id", "hash", "keep")
-    texts = materialize(with_few(own, materialize(members, "members"), "id"), "copies")
+    keyed = own.withColumn("hash", F.unhex(content_hash("text")))
+    texts = materialize(with_few(keyed, materialize(members, "members"), ["id", "hash"]), "copies")
     first = texts.where("id = keep").groupBy("hash").agg(F.min("text").alias("first_text"))
     other = materialize(texts.join(first, "hash").where("text <> first_text").select("id", "hash", "text"), "collisions")
     regrouped = other.groupBy("hash", "text").agg(F.min("id").alias("own_keep"), F.count("*").alias("own_size"))

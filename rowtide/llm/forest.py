@@ -52,11 +52,11 @@ def _best_in_page(key: tuple, queries: pd.DataFrame, points: pd.DataFrame, k: in
     for at in range(0, len(queries), 512):
         rows = np.stack(queries["vector"].iloc[at : at + 512])
         scores = rows @ data.T
-        keep = min(k, len(ids))
-        top = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
-        best = np.take_along_axis(scores, top, axis=1)
-        row, col = np.nonzero(best >= least[at : at + 512, None])
-        found.append(pd.DataFrame({"query": asked[at + row], "point": ids[top[row, col]], "score": best[row, col]}))
+        last = max(len(ids) - k, 0)
+        kth = np.partition(scores, last, axis=1)[:, last]
+        # What ties with the k-th, but for rounding, goes along: the smallest ids are chosen from all pages together.
+        row, col = np.nonzero(scores >= np.maximum(kth - np.abs(kth) * 1e-12 - 1e-15, least[at : at + 512])[:, None])
+        found.append(pd.DataFrame({"query": asked[at + row], "point": ids[col], "score": scores[row, col]}))
     return pd.concat(found)
 
 
@@ -140,13 +140,18 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int, id_col: str = "id", vec
         found = sent.groupBy("page", "block").cogroup(held.groupBy("page", F.col("block").cast("long")))
         return found.applyInPandas(lambda key, q, p: _best_in_page(key, q, p, k + 1), result)
 
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "point")
-    # Products of whole blocks may differ in the last bit between pages, so one copy of each pair is kept.
-    merged = lambda found: found.groupBy("query", "point").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
+    def merged(found: DataFrame) -> DataFrame:
+        """The best ``k + 1`` points of each query and all that tie with the last; products may differ in the last bits."""
+        own = Window.partitionBy("query")
+        once = found.groupBy("query", "point").agg(F.max("score").alias("score"))
+        ranked = once.withColumn("n", F.row_number().over(own.orderBy(F.desc("score"))))
+        last = F.min(F.when(F.col("n") <= k + 1, F.col("score"))).over(own)
+        return ranked.withColumn("last", last).where(F.col("score") >= F.col("last") - F.abs("last") * 1e-12 - 1e-15).drop("n", "last")
+
     descended = seekers.withColumn("pages", subtree_pages("codes", F.lit(HASH_BITS)))
     near = materialize(merged(visit(descended.withColumn("least", F.lit(float("-inf"))))), "descended")
     norm = lambda v: F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, x: a + x * x))
-    kth = F.when(F.count("*") > k, F.min("score")).otherwise(float("-inf"))
+    kth = F.when(F.count("*") > k, F.min("score")).otherwise(float("-inf"))  # a little lower with ties
     farthest = near.groupBy("query").agg(F.min_by("point", "score").alias("point"), kth.alias("score"))
     farthest = farthest.join(points.select("point", norm(F.col("vector")).alias("norm")), "point").select("query", "score", "norm")
     climbing = descended.join(farthest, "query").withColumn("length", ascent(F.col("score") / F.col("norm") / norm(F.col("vector"))))

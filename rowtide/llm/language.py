@@ -143,7 +143,6 @@ def predict(text: Column, network: ByteNetwork | None) -> Column:
     is UNDETERMINED with score 0.
     """
 
-    @F.arrow_udf("struct<lang: string, score: double>")
     def predicted(column: pa.Array) -> pa.Array:
         best, score = [], []
         for _, data, offsets in utf8_slices(column, 1 << 20):
@@ -158,4 +157,5 @@ def predict(text: Column, network: ByteNetwork | None) -> Column:
     none = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if network is None:
         return none
-    return F.when(text.rlike("\\p{L}"), predicted(text)).otherwise(none)
+    once = F.arrow_udf(predicted, "struct<lang: string, score: double>").asNondeterministic()  # a filter on it won't run it again
+    return F.when(text.rlike("\\p{L}"), once(text)).otherwise(none)

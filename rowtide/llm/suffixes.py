@@ -105,8 +105,8 @@ def deep_shallow_sort(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     differs = heads[order[1:]] != heads[order[:-1]]
     depth = np.where(differs.any(axis=1), differs.argmax(axis=1), SHALLOW_BYTES)
     prefix = np.concatenate([[0], np.minimum(depth, np.minimum(size[1:], size[:-1]))])
-    starts = np.flatnonzero(np.concatenate([[True], group[tied][1:] != group[tied][:-1]])) if len(tied) else []
-    for a, b in zip(starts, [*starts[1:], len(tied)], strict=True):
+    edges = np.flatnonzero(np.diff(group[tied], prepend=-1, append=-1)) if len(tied) else []
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
         at = tied[a]
         found, shared = blind_trie_order(strings, order[at : at + b - a].tolist())
         order[at : at + b - a] = found
