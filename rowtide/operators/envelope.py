@@ -30,10 +30,12 @@ _ENVELOPE_FIELDS = (
     "op string, ts_ms string, transaction map<string,string>"
 )
 VALUE_SCHEMA = f"array<struct<payload: string, {_ENVELOPE_FIELDS}>>"
-#: Strings, whole numbers of up to 18 digits and all else, then a number with a fraction, an exponent or more digits.
+#: Whether a text may hold a number with a fraction, an exponent or over 18 digits: most have none.
+_LONG_NUMBER = r"[0-9](?:[.eE][0-9+-][0-9eE+-]*+\s*+[,}\]]|[0-9]{18})"
+#: Strings, whole numbers of up to 18 digits and all else, then a valid number of another form, which ends a value.
 _EXACT_NUMBER = (
     r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++|-?+[0-9]{1,18}+(?![0-9.eE]))*+)'
-    r"(-?+[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)"
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,}\]])"
 )
 
 #: Columns added by :func:`decode_messages`.
@@ -52,7 +54,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     members, even when a cut-short value starts with readable members.
     Schema-change records decode with NULL ``op`` and images.
     """
-    exact = F.regexp_replace(decoded_text("value"), _EXACT_NUMBER, '$1"$2"')
+    text = decoded_text("value")
+    exact = F.when(text.rlike(_LONG_NUMBER), F.regexp_replace(text, _EXACT_NUMBER, '$1"$2"')).otherwise(text)
     parsed = F.from_json(F.concat(F.lit("["), exact, F.lit("]")), VALUE_SCHEMA)
     df = messages.select("*", F.explode(F.array(parsed)).alias("_items"))
     first = F.when(F.size("_items") == 1, F.get("_items", F.lit(0)))
@@ -157,8 +160,7 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per distinct change: repeated and republished copies collapse.
 
     Copies share topic, row key and log position and carry identical
-    content.  The hash aggregate behind ``dropDuplicates`` combines map-side,
-    and its key includes the log position, so a hot row key spreads over
-    many reducers.
+    content.  ``dropDuplicates`` combines map-side, and its key includes the log
+    position, so a hot row key spreads over many reducers.
     """
     return changes.dropDuplicates(CHANGE_ID)

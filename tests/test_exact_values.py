@@ -21,6 +21,11 @@ def test_numbers_keep_their_text(spark):
     assert row.after == {"a": "1.10", "b": "1e2", "c": "123456789012345678901234567890", "d": "x 1.50", "e": "-3"}
 
 
+def test_invalid_numbers_are_corrupt(spark):
+    invalid = ['{"op":"c","after":{"a":01.5}}', '{1.5:"x","op":"c"}', '{"op":"c","after":{"a":1.5.5}}', '{"op":"c","after":{"a":.5}}', '{"op":"c","after":{"a":5.}}']
+    assert [r.corrupt for r in decoded(spark, *invalid)] == [True] * 5
+
+
 def test_only_one_whole_object_is_valid(spark):
     rows = decoded(spark, '{"op":"c"} more', '{"op":"c"}{"op":"d"}', '{"op":"c"', "5", "", '{"op":"c","payload":"text"}')
     assert [r.corrupt for r in rows] == [True] * 5 + [False]
