@@ -33,6 +33,7 @@ def sequence(
     carry: list[str] | None = None,
     counts: dict[str, Column] | None = None,
     last_seen: dict[str, Column] | None = None,
+    sums: dict[str, Column] | None = None,
     prev_name: str = "prev",
     next_name: str = "next",
 ) -> DataFrame:
@@ -45,16 +46,17 @@ def sequence(
     rows of the key up to and including this one where it holds.
     ``last_seen`` maps an output name to a column; the output is that
     column's last non-NULL value strictly before this row within the key.
+    ``sums`` maps an output name to a whole number to add up like ``counts``.
     """
     carry = carry or []
-    counts = counts or {}
+    counts = {name: F.when(cond, 1).otherwise(0) for name, cond in (counts or {}).items()} | (sums or {})
     last_seen = last_seen or {}
     ordcol = F.struct(*[F.col(c) for c in order])
     work = df.select("*", ordcol.alias("_ord"))
     if carry:
         work = work.select("*", F.struct(*[F.col(c) for c in carry]).alias("_item"))
-    for name, cond in counts.items():
-        work = work.select("*", F.when(cond, 1).otherwise(0).alias(f"_c_{name}"))
+    for name, amount in counts.items():
+        work = work.select("*", amount.alias(f"_c_{name}"))
     for name, val in last_seen.items():
         work = work.select("*", val.alias(f"_v_{name}"))
 

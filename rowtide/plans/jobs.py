@@ -17,8 +17,10 @@ from rowtide.functions.convert import (
 )
 from rowtide.operators import state as st
 from rowtide.operators.rows import JOB_COLUMNS, typed_job_columns
+from rowtide.operators.sequence import sequence
 from rowtide.plans.common import CURRENT_STATE_SQL, DECODED_RECORDS_SQL, decoded, distinct_table_changes, iso_sql
 from rowtide.plans.state import PERIOD_END, PERIOD_START
+from rowtide.session import materialize
 
 JOB_TABLE = "ops.job"
 JOB_TOPIC = "mysqlsrv.ops.job"
@@ -45,6 +47,38 @@ def job_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("id", "dag_id", "state", "hostname", secs.cast("double").alias("duration_s"))
 
 
+def exact_medians(rows: DataFrame, key: list[str], value: str) -> DataFrame:
+    """``key, median``: the exact median of a whole-number column; the mean of the middle two if their count is even.
+
+    Equal values are counted first.  Ranks then add up along the sorted values in
+    slices of about an hour of microseconds, so no task holds a huge group.
+    """
+    counted = rows.where(F.col(value).isNotNull()).groupBy(*key, value).agg(F.count("*").alias("n"))
+    counted = materialize(counted.withColumn("_slice", F.expr(f"{value} div 3600000000")), "counted-values")
+    ranked = sequence(counted, key, [value], "_slice", sums={"upto": F.col("n")})
+    total = counted.groupBy(*key).agg(F.sum("n").alias("total"))
+    holds = lambda place: (F.col("upto") >= place) & (F.col("upto") - F.col("n") < place)
+    low, high = F.expr("(total + 1) div 2"), F.expr("total div 2 + 1")
+    middle = ranked.join(total, key).where(holds(low) | holds(high))
+    return middle.groupBy(*key).agg(((F.min(value) + F.max(value)) / 2).alias("median"))
+
+
+def dag_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per DAG and UTC day: jobs started, succeeded and failed, and their median and longest run time."""
+    state = st.current_state(distinct_table_changes(spark, tables_dir, JOB_TABLE))
+    moment = lambda name: F.coalesce(iso_timestamp(F.col("image")[name]), epoch_millis_timestamp(F.col("image")[name]))
+    jobs = state.select(F.col("image")["dag_id"].alias("dag_id"), F.col("image")["state"].alias("state"), moment("start_date").alias("start"), moment("end_date").alias("end"))
+    took = F.when(F.col("state").isin("success", "failed"), F.unix_micros("end") - F.unix_micros("start"))
+    jobs = jobs.where("dag_id is not null and start is not null").select("dag_id", F.to_date("start").alias("run_date"), "state", took.alias("took"))
+    jobs, day = materialize(jobs, "started-jobs"), ["dag_id", "run_date"]
+    report = jobs.groupBy(*day).agg(
+        F.count("*").alias("jobs"), F.count_if(F.col("state") == "success").alias("succeeded"), F.count_if(F.col("state") == "failed").alias("failed"),
+        (F.max("took") / 1e6).alias("max_s"),
+    )
+    medians = exact_medians(jobs, day, "took")
+    return report.join(medians, day, "left").select(*day, "jobs", "succeeded", "failed", (F.col("median") / 1e6).alias("median_s"), "max_s")
+
+
 def zombie_jobs(spark: SparkSession, tables_dir: str, as_of: datetime = datetime(2024, 5, 31),
                 limit_s: int = 300) -> DataFrame:
     """Jobs still shown running whose heartbeat stopped long before ``as_of``."""

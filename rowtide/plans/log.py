@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators import filters, records
+from rowtide.functions.json import bare_text, decoded_text
+from rowtide.operators import filters, freshness, records
 from rowtide.operators.envelope import NATURAL_KEY, decode_messages
-from rowtide.plans.common import DECODED_RECORDS_SQL, changes, decoded, distinct, messages
-from rowtide.session import pin_utc, table_path
+from rowtide.plans.common import DECODED_RECORDS_SQL, changes, decoded, distinct, messages, table
+from rowtide.session import new_work_dir, pin_utc, ship_package, table_path
 from rowtide.sources.topics import MESSAGE_COLUMNS, read_messages
 from rowtide.sources.topics import replay_topic as replay
 
@@ -67,6 +68,35 @@ def change_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def landing_freshness(spark: SparkSession, tables_dir: str, as_of: datetime = datetime(2024, 6, 1)) -> DataFrame:
+    """Per table, how old its newest landed hour is and how long changes take to land."""
+    return freshness.landing_freshness(changes(spark, tables_dir), table(spark, tables_dir, "landing_batches"), as_of)
+
+
+def write_bare_messages(records_: DataFrame, output: str, tombstones: bool = False) -> None:
+    """Write topic records with bare JSON text into ``output/kind=bare``, and corrupt ones as they came into ``output/kind=corrupt``.
+
+    Keys and values lose their schema wrappers, and nothing inside them changes.
+    The null values that follow deletes are left out unless ``tombstones`` is set;
+    a topic needs them for log compaction.
+    """
+    ship_package(records_.sparkSession)
+    decoded_ = decode_messages(records_)
+    if not tombstones:
+        decoded_ = decoded_.where(~F.col("tombstone"))
+    kind = F.when(F.col("corrupt"), "corrupt").otherwise("bare").alias("kind")
+    text = lambda name: F.when(F.col("corrupt"), decoded_text(name)).otherwise(bare_text(decoded_text(name))).alias(name)
+    decoded_.select("topic", "partition", "offset", text("key"), text("value"), kind).write.partitionBy("kind").parquet(output)
+
+
+def republish_bare_topics(spark: SparkSession, tables_dir: str, tombstones: bool = False) -> DataFrame:
+    """All topics as bare JSON messages; corrupt records are set aside in a table of their own."""
+    output = f"{new_work_dir(spark, 'bare-topics')}/messages"
+    write_bare_messages(messages(spark, tables_dir), output, tombstones)
+    written = spark.read.schema("topic string, partition int, offset bigint, key string, value string, kind string").parquet(output)
+    return written.where("kind = 'bare'").drop("kind")
+
+
 def include_databases(spark: SparkSession, tables_dir: str, patterns: list[str] | None = None) -> DataFrame:
     """Records of databases on the include list (default shop and ops)."""
     return filters.include_databases(decoded(spark, tables_dir), patterns).select(*MESSAGE_COLUMNS)

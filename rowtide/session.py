@@ -3,12 +3,28 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 _local_scratch: dict[str, str] = {}
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once in each application, for jobs that run its Python there.
+
+    A cluster need not have it installed.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    folder = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="rowtide-package-"), "rowtide_package")
+    context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(folder), os.path.basename(folder)))
+    _shipped.add(context.applicationId)
 
 
 def pin_utc(spark: SparkSession) -> SparkSession:
@@ -63,7 +79,8 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path, and the path, as Hadoop knows them."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -72,15 +89,21 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def path_has_entries(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists and holds at least one file or folder."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return False
     return len(fs.listStatus(p)) > 0
 
 
+def path_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds, or of the file itself; none if there is no such path."""
+    fs, p = hadoop_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def count_files(spark: SparkSession, path: str, suffix: str) -> dict[str, int]:
     """Number of files ending in ``suffix`` per sub-folder of ``path``."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     out: dict[str, int] = {}
     it = fs.listFiles(p, True)
     base = fs.makeQualified(p).toString().rstrip("/")

@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.convert import utc_literal
+from rowtide.session import path_has_entries
+
 #: The columns of Spark's Kafka source, in its order.
 MESSAGE_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -97,12 +101,52 @@ def replay_topic(
         if start != "earliest":
             raise ValueError("start must be 'earliest' or a partition->offset map")
         return df
-    if not start:
-        return df
-    keep: Column = ~F.col("partition").isin(list(start))
+    return df.where(from_offsets(start))
+
+
+def from_offsets(start: Mapping[int, int]) -> Column:
+    """Whether a record lies at or after the first offset of its partition; partitions without one count whole."""
+    keep = ~F.col("partition").isin(list(start))
     for part, first in start.items():
         keep = keep | ((F.col("partition") == int(part)) & (F.col("offset") >= int(first)))
-    return df.where(keep)
+    return keep
+
+
+def deliver_messages(messages: DataFrame, inbox: str, records_per_file: int | None = None) -> None:
+    """Add records to a folder that a stream reads, in files of at most so many records.
+
+    Spark's writers put each file there whole, and a later delivery leaves earlier
+    ones alone.  Records are sorted by offset, so that each file covers a short
+    time.  A limit also lets the stream take a large delivery in several batches.
+    """
+    writer = messages.select(*MESSAGE_COLUMNS).sort("offset").write.mode("append")
+    if records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(records_per_file))
+    writer.parquet(inbox)
+
+
+def offsets_at(messages: DataFrame, moment: datetime) -> dict[int, int]:
+    """Each partition's first offset of a record at or after ``moment``; past its end if there is none."""
+    late = F.min(F.when(F.col("timestamp") >= utc_literal(moment), F.col("offset")))
+    first = messages.groupBy("partition").agg(F.coalesce(late, F.max("offset") + 1).alias("first"))
+    return {r["partition"]: r["first"] for r in first.collect()}
+
+
+def start_position(spark: SparkSession, checkpoint: str, start: str | Mapping[int, int]) -> str | Mapping[int, int]:
+    """Where a stream with this checkpoint begins: at ``start`` the first time, and where it began ever after.
+
+    The position is written into the checkpoint's folder before the first batch.
+    A checkpoint without one began at the oldest record.
+    """
+    kept = f"{checkpoint.rstrip('/')}/start-position"
+    if path_has_entries(spark, kept):
+        rows = spark.read.schema("partition int, first bigint").json(kept).collect()
+        return {r["partition"]: r["first"] for r in rows} or "earliest"
+    if path_has_entries(spark, f"{checkpoint}/offsets") or isinstance(start, str):
+        return "earliest"
+    rows = [(int(p), int(o)) for p, o in start.items()]
+    spark.createDataFrame(rows, "partition int, first bigint").coalesce(1).write.json(kept)
+    return start
 
 
 def kafka_starting_offsets(topic: str, start: str | Mapping[int, int]) -> str:

@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.operators.envelope import decode_messages
 from rowtide.operators.rows import LANDED_SCHEMA, PARTITION_COLUMNS, time_partitions, typed_job_columns
-from rowtide.session import path_has_entries, pin_utc
+from rowtide.session import hadoop_path, path_has_entries, pin_utc
+from rowtide.streaming.repairs import newest_repair, without_replaced
 
 #: CSV options that keep microseconds, spaces, quotes, line ends and NULL-vs-empty; NULL is written as \N.
 CSV_OPTIONS = {
@@ -153,15 +154,45 @@ def land_changes(
             raise query.exception()
 
 
-def read_landed(spark: SparkSession, output: str, fmt: str = "parquet") -> DataFrame:
+def read_landed(spark: SparkSession, output: str, fmt: str = "parquet", repaired: bool = True) -> DataFrame:
     """Read a landed folder with its explicit schema.
 
     The explicit schema keeps partition values as zero-padded strings
     (``'03'``, not ``3``); the sink's commit log limits the read to files
-    of committed batches.
+    of committed batches.  Rows of repaired hours come from the newest repair,
+    unless ``repaired`` is off.
     """
     reader = spark.read.schema(LANDED_SCHEMA)
     if fmt == "csv":
         return reader.options(**CSV_READ_OPTIONS).csv(output)
-    return reader.parquet(output)
+    landed = reader.parquet(output)
+    repair = newest_repair(spark, output) if repaired else None
+    if repair is None:
+        return landed
+    return without_replaced(landed, spark.read.parquet(f"{repair}/replaced")).unionByName(reader.parquet(f"{repair}/rows"))
 
+
+class StopSignal:
+    """A file in shared storage that tells a running job to stop; anyone who can write there can ask."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._files, self._path = hadoop_path(spark, path)
+
+    def request(self) -> None:
+        self._files.create(self._path, True).close()
+
+    def requested(self) -> bool:
+        return self._files.exists(self._path)
+
+
+def run_until_stopped(query: StreamingQuery, signal: StopSignal, poll_seconds: float = 1.0) -> None:
+    """Keep a landing query running, caught up or not, until ``signal`` asks it to stop.
+
+    A batch that is under way then is given up.  Its files are never listed, and
+    the next start with the same checkpoint lands its records.  If the query
+    fails, this raises its error.
+    """
+    while not query.awaitTermination(poll_seconds):
+        if signal.requested():
+            query.stop()
+            break
