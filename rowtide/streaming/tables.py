@@ -23,7 +23,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.session import _hadoop_path
+from rowtide.session import hadoop_path
 
 #: Key-hash buckets of streaming state tables.
 STATE_BUCKETS = 64
@@ -41,7 +41,7 @@ def attempt_path(root: str, batch_id: int) -> str:
 
 def committed(spark: SparkSession, root: str) -> dict[int, str]:
     """Batch id to one committed attempt folder (listing only, no data read)."""
-    fs, p = _hadoop_path(spark, root)
+    fs, p = hadoop_path(spark, root)
     out: dict[int, str] = {}
     if not fs.exists(p):
         return out
@@ -82,12 +82,12 @@ def latest(spark: SparkSession, root: str) -> DataFrame | None:
 
 def bucket_index(spark: SparkSession, root: str, up_to: int | None = None) -> dict[int, tuple[int, str]]:
     """Bucket to (batch, folder) of the newest committed write of that bucket."""
-    fs, _ = _hadoop_path(spark, root)
+    fs, _ = hadoop_path(spark, root)
     index: dict[int, tuple[int, str]] = {}
     for batch, path in sorted(committed(spark, root).items()):
         if up_to is not None and batch > up_to:
             continue
-        for st in fs.listStatus(_hadoop_path(spark, path)[1]):
+        for st in fs.listStatus(hadoop_path(spark, path)[1]):
             name = st.getPath().getName()
             if name.startswith(f"{BUCKET}="):
                 index[int(name.split("=", 1)[1])] = (batch, st.getPath().toString())
@@ -126,7 +126,7 @@ def write_buckets(df: DataFrame, root: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, root: str, up_to: int | None = None,
                  buckets: list[int] | None = None) -> DataFrame | None:
     """Rows of every committed batch (one attempt each), optionally by bucket."""
-    fs, _ = _hadoop_path(spark, root)
+    fs, _ = hadoop_path(spark, root)
     paths = []
     for batch, path in sorted(committed(spark, root).items()):
         if up_to is not None and batch > up_to:
@@ -134,7 +134,7 @@ def read_batches(spark: SparkSession, root: str, up_to: int | None = None,
         if buckets is None:
             paths.append(path)
             continue
-        for st in fs.listStatus(_hadoop_path(spark, path)[1]):
+        for st in fs.listStatus(hadoop_path(spark, path)[1]):
             name = st.getPath().getName()
             if name.startswith(f"{BUCKET}=") and int(name.split("=", 1)[1]) in buckets:
                 paths.append(st.getPath().toString())
