@@ -21,10 +21,13 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm.text import SLICE_BYTES
+from rowtide.llm.pieces import PieceTable, lower_case, piece_hashes, piece_starts, ragged, usable
+from rowtide.llm.text import SLICE_BYTES, utf8_slices
 
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PIECES = 250_000
+#: Pieces that each worker remembers: of odd texts, and of others.
+REMEMBERED_PIECES = 50_000
+REMEMBERED_HASHES = 400_000
 _NONE = np.int64(1) << 62
 _MARKS = frozenset(".,!?;:")
 #: A space followed by more white space.
@@ -82,6 +85,7 @@ class BytePairCodec:
             self.token_bytes[i] = token.encode()
         self.token_column = pa.array(self.token_bytes, pa.large_binary())
         self.added_ids = {"\0\0" + t: i.to_bytes(4, "little") for t, i in added.items()}
+        self.table = PieceTable(REMEMBERED_HASHES)
         self.known: dict[str, bytes] = {}
         self.earlier: dict[str, bytes] = {}
 
@@ -91,14 +95,12 @@ class BytePairCodec:
         i = np.searchsorted(self.pair_keys, key)
         return np.where(self.pair_keys[i] == key, self.pair_ranks[i] << 32 | at, _NONE)
 
-    def _merge_all(self, words: list[bytes], width: int) -> list[bytes]:
-        """Ids of words of at most ``width`` bytes, a power of two, as little-endian uint32."""
-        n = len(words)
-        size = np.fromiter(map(len, words), np.int64, n)
+    def _merge_rows(self, flat: np.ndarray, size: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of at most ``width`` bytes, a power of two, and how many each has."""
+        n = len(size)
         at = np.arange(width)
         here = at < size[:, None]
         symbol = np.zeros((n, width + 1), np.int64)
-        flat = np.frombuffer(b"".join(words), np.uint8)
         symbol[:, :width][here] = self.first_id[flat]
         symbol[np.arange(n), size - 1] = self.last_id[flat[np.cumsum(size) - 1]]
         after = np.where(at + 1 < size[:, None], at + 1, width)
@@ -136,9 +138,23 @@ class BytePairCodec:
                     tree[r, node] = np.minimum(tree[r, 2 * node], tree[r, 2 * node + 1])
                     node = node >> 1
             row = row[tree[row, 1] < _NONE]
-        ids = symbol[:, :width][alive].astype("<u4").tobytes()
-        ends = np.cumsum(alive.sum(axis=1)) * 4
-        return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+        return symbol[:, :width][alive].astype("<u4"), alive.sum(axis=1)
+
+    def _merge_words(self, data: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words at these places, one after another, and how many each has; words of like length share trees."""
+        order = np.argsort(size, kind="stable")
+        ids, counts, at = [np.zeros(0, "<u4")], np.zeros(len(size), np.int64), 0
+        while at < len(order):
+            width = max(2, 1 << (int(size[order[at]]) - 1).bit_length())
+            end = min(int(np.searchsorted(size[order], width, side="right")), at + max(1, (1 << 16) // width))
+            part = order[at:end]
+            found, counts[part] = self._merge_rows(data[ragged(start[part], size[part])], size[part], width)
+            ids.append(found)
+            at = end
+        ends = np.cumsum(counts[order])
+        place = np.zeros(len(order), np.int64)
+        place[order] = ends - counts[order]
+        return np.concatenate(ids)[ragged(place, counts)], counts
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of single words by key, as little-endian uint32 bytes; words of like length share trees."""
@@ -147,15 +163,9 @@ class BytePairCodec:
         else:
             coded = [(w[1:] if w[0] == "\0" else " " + w).encode() for w in words]
         size = np.fromiter(map(len, coded), np.int64, len(coded))
-        order = np.argsort(size, kind="stable")
-        size, at, out = size[order], 0, {}
-        while at < len(order):
-            width = max(2, 1 << (int(size[at]) - 1).bit_length())
-            end = min(int(np.searchsorted(size, width, side="right")), at + max(1, (1 << 16) // width))
-            part = order[at:end].tolist()
-            out.update(zip([words[i] for i in part], self._merge_all([coded[i] for i in part], width), strict=True))
-            at = end
-        return out
+        ids, counts = self._merge_words(np.frombuffer(b"".join(coded), np.uint8), np.cumsum(size) - size, size)
+        raw, ends = ids.tobytes(), np.cumsum(counts) * 4
+        return {w: raw[a:b] for w, a, b in zip(words, (ends - counts * 4).tolist(), ends.tolist(), strict=True)}
 
     def _parts(self, text: str) -> list[str]:
         """Keys of pieces that encode on their own, one for each word or so.
@@ -225,18 +235,51 @@ class BytePairCodec:
         get = self.known.__getitem__
         return [b"".join(map(get, parts)) for parts in split]
 
+    def _encode_plain(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes] | None:
+        """As ``encode_slice`` for usable texts; None if two pieces in them can't be told apart by their hashes."""
+        if not len(data):
+            return [b""] * (len(offsets) - 1)
+        table = self.table
+        table.next_turn()
+        data = lower_case(data) if self.folds else data
+        edge, blank = piece_starts(data, offsets, joins_space=not self.folds)
+        start, size = edge[:-1], np.diff(edge)
+        if self.folds:
+            start, size = start[~blank], size[~blank]
+        one, two = piece_hashes(data, start, size)
+        found = table.find(one)
+        missing = np.flatnonzero(found < 0)
+        if len(missing):
+            new, at = np.unique(one[missing], return_index=True)
+            at = missing[at]
+            table.add(new, two[at], *self._merge_words(data, start[at], size[at]))
+            found[missing] = table.find(one[missing])
+        if (table.two[found] != two).any():
+            return None
+        table.met[found] = table.turn
+        ids = table.ids[ragged(table.start[found], table.size[found])].tobytes()
+        ends = 4 * np.concatenate([[0], np.cumsum(table.size[found])])[np.searchsorted(start, offsets)]
+        return [ids[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+
     def encode_column(self, column: pa.Array) -> list[bytes]:
-        """As ``encode_slice`` for a whole Arrow column; null is an empty text."""
-        out: list[bytes] = []
-        part: list[str] = []
-        size = 0
-        for value in column.to_pylist():
-            part.append(value or "")
-            size += len(part[-1])
-            if size > SLICE_BYTES // 2:
-                out += self.encode_slice(part)
-                part, size = [], 0
-        return out + self.encode_slice(part)
+        """As ``encode_slice`` for a whole Arrow column; null is an empty text.
+
+        Most texts are cut and looked up as numpy arrays, others word by word.
+        """
+        column = pc.fill_null(column.cast(pa.large_string()), "")
+        plain = np.ones(len(column), bool)
+        for token in self.added:
+            plain &= ~pc.match_substring(column, token).to_numpy(zero_copy_only=False)
+        for row, data, offsets in utf8_slices(column):
+            plain[row : row + len(offsets) - 1] &= usable(data, offsets)
+        out: list[bytes | None] = [None] * len(column)
+        rows = np.flatnonzero(plain)
+        for row, data, offsets in utf8_slices(column.take(pa.array(rows)), 2 * SLICE_BYTES):
+            for i, ids in zip(rows[row:], self._encode_plain(data, offsets) or [], strict=False):
+                out[i] = ids
+        for i in [i for i, ids in enumerate(out) if ids is None]:
+            out[i] = self.encode_slice([column[i].as_py()])[0]
+        return out
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids; byte sequences that are not UTF-8 become U+FFFD."""
