@@ -18,8 +18,10 @@ PERCENT = 80
 #: Cells of the table of shingle counts, which has one size for any corpus.
 CELLS = 1 << 20
 _CELL_BLOCK = 1 << 16
-#: Bits that mark a set's shingles, in words of 64.
+#: Bits that tell for how many of a set's shingles each stands, odd or even, in words of 64.
 MARKS = 16
+#: So many words of marks go along when sets that share a token meet; all of them judge what is left.
+FIRST_MARKS = 8
 #: So many pairs a row are compared directly; with more, groups are first joined through one of their members.
 PAIRS_PER_ROW = 8
 #: Leaders take turns as long as each turn joins this share of the components.
@@ -66,7 +68,7 @@ def _described(rows: DataFrame, counts: np.ndarray, kind: str) -> DataFrame:
 
     Shingles are ordered by how many texts hold their cell, then by hash.  Two
     sets as similar as asked always share one of the rarest in this order.
-    Marks are bits at the hashes of the shingles.
+    Marks are bits that each shingle flips, by its hash.
     """
     level = rows.sparkSession.sparkContext.broadcast((np.log2(counts + 1.0) * 512).astype(np.uint64) << np.uint64(48))
 
@@ -78,7 +80,7 @@ def _described(rows: DataFrame, counts: np.ndarray, kind: str) -> DataFrame:
                     n.append(len(own))
                     one.append(mix(own).sum(dtype=np.uint64))
                     two.append(mix(own ^ np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64))
-                    bits = np.bincount((own % np.uint64(64 * MARKS)).astype(int), minlength=64 * MARKS) > 0
+                    bits = np.bincount((own % np.uint64(64 * MARKS)).astype(int), minlength=64 * MARKS) % 2
                     marks.append(np.packbits(bits).view(np.int64))
                     keys = np.sort(level.value[own % np.uint64(CELLS)] | own >> np.uint64(16))
                     prefix.append(keys[: len(own) - -(-PERCENT * len(own) // 100) + 1].view(np.int64))
@@ -117,21 +119,20 @@ def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _marked(described: DataFrame, suffix: str) -> DataFrame:
+def _marked(described: DataFrame, suffix: str, words: int = MARKS) -> DataFrame:
     """Set sizes and marks by id, all column names with a suffix."""
-    marks = [F.col("marks")[k].alias(f"m{k}{suffix}") for k in range(MARKS)]
+    marks = [F.col("marks")[k].alias(f"m{k}{suffix}") for k in range(words)]
     return described.select(F.col("id").alias(f"id{suffix}"), F.col("n").alias(f"n{suffix}"), *marks)
 
 
-def _may_link() -> str:
+def _may_link(words: int = MARKS) -> str:
     """Whether sets ``_a`` and ``_b`` can be similar enough.
 
-    A mark of one set that the other lacks stands for a shingle at least that
-    they do not share, which rules out most pairs and never a link.
+    Each mark in which they differ stands for a shingle at least that only one of
+    them has, which rules out most pairs and never a link.
     """
-    lacks = lambda a, b: " + ".join(f"bit_count(m{k}{a} & ~m{k}{b})" for k in range(MARKS))
-    shared = f"least(n_a - ({lacks('_a', '_b')}), n_b - ({lacks('_b', '_a')}))"
-    return f"(100 + {PERCENT}) * {shared} >= {PERCENT} * (n_a + n_b)"
+    apart = " + ".join(f"bit_count(m{k}_a ^ m{k}_b)" for k in range(words))
+    return f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b) and (100 + {PERCENT}) * ({apart}) <= (100 - {PERCENT}) * (n_a + n_b)"
 
 
 def _verified(pairs: DataFrame, described: DataFrame, rows: DataFrame, kind: str) -> DataFrame:
@@ -156,9 +157,15 @@ def _through_leaders(entries: DataFrame, turn: int) -> DataFrame:
 
 
 def _all_pairs(entries: DataFrame, described: DataFrame) -> DataFrame:
-    """Pairs of ``token, id, label`` that share a token, are not in one component and may be similar enough."""
-    side = lambda s: entries.select(F.col("token").alias(f"token{s}"), F.col("id").alias(f"id{s}"), F.col("label").alias(f"label{s}")).join(_marked(described, s), f"id{s}")
-    apart = F.expr(f"token_a = token_b and id_a < id_b and label_a <> label_b and {_may_link()}")
+    """Pairs of ``token, id, place, label`` that share a token, are not in one component and may be similar enough.
+
+    The first token that two sets share tells how much they can have in common:
+    no more than what either has from there on.
+    """
+    own = lambda s: entries.select(*[F.col(c).alias(c + s) for c in ("token", "id", "place", "label")])
+    side = lambda s: own(s).join(_marked(described, s, FIRST_MARKS), f"id{s}")
+    rest = f"(100 + {PERCENT}) * least(n_a - place_a, n_b - place_b) >= {PERCENT} * (n_a + n_b)"
+    apart = F.expr(f"token_a = token_b and id_a < id_b and label_a <> label_b and {rest} and {_may_link(FIRST_MARKS)}")
     return side("_a").join(side("_b"), apart).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
@@ -171,7 +178,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     that repeat an id count as linked.  Other columns are ignored.
 
     Equal sets are one class.  Classes of equal size and prefix form a group,
-    and groups that share a token of their prefixes are candidates.  A group of
+    and groups that share a token of their prefixes are candidates, if their sizes
+    are close enough.  A group of
     three classes or more keeps a token that no other has, as its members may
     be linked to each other but not to its leader.  Links
     matter here only for what they connect, so members of a token first meet
@@ -191,9 +199,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     leaders = members.groupBy(F.col("group").alias("id")).agg(F.max("classes").alias("classes")).hint("shuffle_hash")
     tokens = filled.join(leaders, "id").select("id", "n", "classes", F.posexplode("prefix").alias("place", "token"))
-    met = F.count("*").over(Window.partitionBy("token"))
-    wanted = tokens.withColumn("met", met).where("met > 1 or (classes > 2 and place = 0)")
-    entries = materialize(wanted.select("token", "id", "n"), "entries")
+    by_size = Window.partitionBy("token").orderBy("n")
+    sized = tokens.withColumn("smaller", F.lag("n").over(by_size)).withColumn("larger", F.lead("n").over(by_size))
+    fits = f"100 * smaller >= {PERCENT} * n or {PERCENT} * (larger + n) <= (100 + {PERCENT}) * (n - place)"
+    wanted = sized.where(f"{fits} or (classes > 2 and place = 0)")
+    entries = materialize(wanted.select("token", "id", "n", "place"), "entries")
     inside = members.where("classes > 1")
     verified = lambda pairs: _verified(pairs, described.dropDuplicates(["id"]), rows, kind)
     nodes = entries.select(F.col("id").alias("node")).union(members.join(entries, members["group"] == entries["id"], "left_semi").select("class"))
@@ -203,10 +213,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = _through_leaders(entries, 0).union(inside.where("class <> group").select("group", "class"))
     labels = relabel(labels, verified(pairs))
     grouped = members.select(F.col("group").alias("id"), "class")
-    apart = materialize(entries.join(grouped, "id").select("token", F.col("class").alias("id"), "n"), "members")
+    apart = materialize(entries.join(grouped, "id").select("token", F.col("class").alias("id"), "n", "place"), "members")
     turn, joining = 1, True
     while True:
-        named = apart.select("token", "id", "n").join(labels.withColumnRenamed("node", "id"), "id")
+        named = apart.select("token", "id", "n", "place").join(labels.withColumnRenamed("node", "id"), "id")
         parts = named.groupBy("token", "label").agg(F.count("*").alias("rows"))
         mixed = parts.groupBy("token").agg(F.count("*").alias("labels"), F.sum("rows").alias("all"), F.sum(F.col("rows") ** 2).alias("own"))
         mixed = mixed.where("labels > 1").withColumn("pairs", (F.col("all") ** 2 - F.col("own")) / 2)
