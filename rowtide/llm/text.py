@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterator
 
@@ -10,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+#: Returns freed memory to the system, where the C library can.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: None)
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -34,7 +37,8 @@ def utf8_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
     """Yield ``(first row, bytes, offsets)`` for runs of rows of about ``slice_bytes``.
 
     Nulls are empty texts.  A single text is never cut, so a longer one makes
-    a slice of its own.
+    a slice of its own.  After the last one, the worker gives back the memory
+    that it needed, as Spark keeps workers for later stages.
     """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
@@ -48,6 +52,8 @@ def utf8_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tu
         last = min(max(last, row + 1), len(column))
         yield row, data[offsets[row] : offsets[last]], offsets[row : last + 1] - offsets[row]
         row = last
+    pa.default_memory_pool().release_unused()
+    _trim(0)
 
 
 def load8(padded: np.ndarray, at: np.ndarray) -> np.ndarray:
