@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _local_scratch: dict[str, str] = {}
 _shipped: set[str] = set()
 
@@ -123,9 +124,15 @@ def materialize(df, name: str):
     Used when a decoded DataFrame feeds several branches of one plan: the
     JSON decoding runs once, later branches read column-pruned Parquet, and
     the lineage is cut (a lost executor re-reads files instead of
-    re-decoding the log).
+    re-decoding the log).  Once the table is written, nothing needs the
+    shuffle files that led to it, and Spark removes them at once.
     """
     spark = df.sparkSession
     path = f"{new_work_dir(spark, name)}/data"
-    df.write.parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP) if before is None else spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
