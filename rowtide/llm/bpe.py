@@ -52,10 +52,10 @@ class BytePairCodec:
 
     Two kinds of files are read: byte-level ones that keep white space, and
     lower-casing ones that drop it and mark word ends.  Added tokens found in
-    a text become their own ids.
+    a text become their own ids, unless ``added_tokens`` is off.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, added_tokens: bool = True):
         spec = json.loads(definition)
         model, vocab = spec["model"], spec["model"]["vocab"]
         letters = _byte_letters()
@@ -71,7 +71,7 @@ class BytePairCodec:
         order = np.argsort(keys)
         self.pair_keys, self.pair_ranks = np.append(keys[order], _NONE), np.append(order, 0)
         self.merged = np.array([vocab[a + b] for a, b in pairs])
-        added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        added = {t["content"]: t["id"] for t in spec.get("added_tokens", []) if added_tokens}
         self.added = added
         self.find_added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")").split if added else None
         byte_of = {c: b for b, c in letters.items()}
@@ -300,9 +300,9 @@ class BytePairCodec:
 
 
 @lru_cache(4)
-def codec(definition: str) -> BytePairCodec:
-    """The codec of a tokenizer file's text, made once in each Python worker."""
-    return BytePairCodec(definition)
+def codec(definition: str, added_tokens: bool = True) -> BytePairCodec:
+    """The codec of a tokenizer file's text, made once in each Python worker; it can take added tokens for ordinary text."""
+    return BytePairCodec(definition, added_tokens)
 
 
 def id_lists(encoded: list[bytes]) -> pa.Array:

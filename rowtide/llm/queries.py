@@ -8,13 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import bpe, clustering, exact, forest, language, negatives, packing, quality, repeats, severity, sharding, similarity
+from rowtide.llm import bpe, clustering, exact, forest, language, negatives, packing, quality, repeats, separators, severity, sharding, similarity
 from rowtide.llm.tables import read_input
 from rowtide.session import materialize
 
 SHARDS = 24
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
+#: The end mark of flat token files, whose ids fit in two bytes.
+FILE_END_OF_TEXT = 50256
+FILE_ID_BYTES = 2
 #: Documents of at least this chance to be good count as good.
 LEAST_QUALITY = 0.3
 
@@ -59,6 +62,15 @@ def encoding_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents written as flat token files, and the tokens of each as a scan for end marks finds them there."""
+    docs = read_input(spark, sf_dir, "documents")
+    definition = bpe.tokenizer_file("byte_bpe_50k.json")
+    folder, contents = separators.write_token_files(docs, definition, FILE_END_OF_TEXT, id_bytes=FILE_ID_BYTES)
+    found = separators.scan_token_files(spark, folder, FILE_END_OF_TEXT, FILE_ID_BYTES)
+    return contents.join(found, ["file", "document"]).select("doc_id", "file", "document", "start", "n_tokens", "ended")
+
+
 def token_pieces(docs: DataFrame, definition: str, end_id: int, longest: int) -> DataFrame:
     """Each document's tokens and end mark in pieces of at most ``longest`` ids.
 

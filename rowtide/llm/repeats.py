@@ -155,7 +155,9 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = 20
     wanted = kinds.join(several, "anchor").select("one_of.*", "anchor", "same", "kinds")
     wanted = wanted.select("id", "version", F.struct("first", "strings", "place", "anchor", "same", "kinds").alias("s"))
     wanted = wanted.groupBy("id", "version").agg(F.collect_list("s").alias("stretches"))
-    texts = rows.select("id", "version", F.encode("text", "UTF-8").alias("bytes")).join(wanted.hint("shuffle_hash"), ["id", "version"])
+    wanted = wanted.withColumnsRenamed({"id": "_id", "version": "_version"}).hint("shuffle_hash")
+    own = F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
+    texts = rows.select("id", "version", F.encode("text", "UTF-8").alias("bytes")).join(wanted, own)
     pieces = texts.select("id", "version", "bytes", F.explode("stretches").alias("s"))
     piece = F.expr(f"substring(bytes, cast(s.first as int) + 1, cast(s.strings as int) + {length - 1})")
     pieces = materialize(pieces.select("id", "version", "s.*", piece.alias("piece")), "pieces")
@@ -192,7 +194,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     another place, in the same text or another one.  Strings are judged on the
     texts as they come, and never cross texts.  Adds ``kept_bytes binary``,
     ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs); columns of these names are
-    replaced.  A null text counts as empty.  Repeated rows lose what they share.
+    replaced.  A null text counts as empty.  Repeated rows lose what they share,
+    and rows without an id are treated like any others.
     """
     spans = repeated_spans(docs, id_col, text_col, length)
     merged = spans.groupBy("id", "version").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
@@ -213,7 +216,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     docs = docs.drop("kept_bytes", "n_bytes", "n_removed", "n_spans").withColumn("_version", F.xxhash64(text_col))
     merged = merged.withColumnsRenamed({"id": "_id", "version": "_version"}).hint("shuffle_hash")
-    joined = docs.join(merged, (F.col(id_col) == F.col("_id")) & (docs["_version"] == merged["_version"]), "left").drop("_id", "_version")
+    joined = docs.join(merged, F.col(id_col).eqNullSafe(F.col("_id")) & (docs["_version"] == merged["_version"]), "left").drop("_id", "_version")
     text = F.encode(F.coalesce(text_col, F.lit("")), "UTF-8")
     joined = joined.withColumn("_cut", without(text, F.col("_spans"))).withColumn("n_bytes", F.length(text).cast("long"))
     return joined.withColumns({"kept_bytes": F.col("_cut.kept"), "n_removed": F.col("_cut.removed"), "n_spans": F.col("_cut.spans")}).drop("_cut", "_spans")

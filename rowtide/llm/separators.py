@@ -2,24 +2,90 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.session import materialize
+from rowtide.llm.bpe import codec
+from rowtide.session import hadoop_path, materialize, new_work_dir
 
 BLOCK_BYTES = 4 << 20
+#: Bytes of token files that one task reads, block by block.
+BYTES_PER_TASK = 64 << 20
 _BLOCKS_PER_SPAN = 1024
 
 
-def read_token_blocks(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Flat token files cut into ``file, block, content``; a file must fit in a task (2 GB at most)."""
-    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "content")
-    pieces = F.sequence(F.lit(0), F.greatest(F.lit(0), F.expr(f"(length(content) - 1) div {block_bytes}")))
-    return files.select("file", "content", F.explode(pieces).alias("block")).select(
-        "file", F.col("block").cast("long"), F.expr(f"substring(content, cast(block * {block_bytes} as int) + 1, {block_bytes})").alias("content")
-    )
+def _opened(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a full path, as Hadoop writes it, and the path there."""
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+
+
+def write_token_files(docs: DataFrame, definition: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", id_bytes: int = 4) -> tuple[str, DataFrame]:
+    """Write all texts as flat files of little-endian ids, an end mark after each; return their folder and contents.
+
+    The contents are ``file, document, id_col``: which document has which place in
+    which file.  The folder is a new one under the shared folder, in any store
+    that pyarrow can open.  A task that runs twice leaves a file that the contents do not
+    name.  Null and empty texts are an end mark alone.  A text that holds the
+    written form of an end mark is encoded as ordinary text, so it never splits.
+    """
+    spark = docs.sparkSession
+    system, folder = hadoop_path(spark, new_work_dir(spark, "token-files"))
+    folder = system.makeQualified(folder).toString()
+    shared = spark.sparkContext.broadcast(definition)
+    end = end_id.to_bytes(id_bytes, "little")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, document = f"tokens-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.bin", 0
+        store, path = _opened(f"{folder}/{name}")
+        with store.open_output_stream(path) as out:
+            for batch in batches:
+                for ids in codec(shared.value, added_tokens=False).encode_column(batch.column(1)):
+                    out.write(np.frombuffer(ids, "<u4").astype(f"<u{id_bytes}").tobytes() + end)
+                places = pa.array(np.arange(document, document + batch.num_rows))
+                document += batch.num_rows
+                yield pa.RecordBatch.from_arrays([pa.array([name] * batch.num_rows, pa.string()), places, batch.column(0)], ["file", "document", id_col])
+
+    rows = docs.select(id_col, text_col)
+    kind = rows.schema[id_col].dataType.simpleString()
+    return folder, materialize(rows.mapInArrow(write, f"file string, document long, `{id_col}` {kind}"), "token-file-contents")
+
+
+def _ends(raw: pa.Buffer | bytes, end_id: int, id_bytes: int) -> tuple[int, np.ndarray]:
+    """How many ids a block has, and where its end marks are."""
+    ids = np.frombuffer(raw, f"<u{id_bytes}")
+    return len(ids), np.flatnonzero(ids == end_id).astype(np.int32)
+
+
+def scan_token_files(spark: SparkSession, path: str, end_id: int, id_bytes: int = 4, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Documents of all flat token files in a folder, as ``separator_scan`` returns them; ``file`` is a file's name.
+
+    Files may have any size: each is read in ranges of ``block_bytes``, a multiple of
+    ``id_bytes``, which are dealt out over all tasks.  Ids cut short at the end of a file are ignored.
+    """
+    files = spark.read.format("binaryFile").load(path).select("path", (F.col("length") - F.col("length") % id_bytes).alias("length"))
+    tasks = -(-(files.agg(F.sum("length")).first()[0] or 0) // BYTES_PER_TASK)
+    blocks = F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(0), F.expr(f"(length - 1) div {block_bytes}")))
+    ranges = files.select("path", "length", F.explode(blocks).alias("block")).repartition(max(1, tasks), "path", "block")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in batch.to_pylist():
+                store, place = _opened(r["path"])
+                start = r["block"] * block_bytes
+                with store.open_input_file(place) as f:
+                    n, ends = _ends(f.read_at(min(block_bytes, r["length"] - start), start), end_id, id_bytes)
+                name = r["path"].rsplit("/", 1)[-1]
+                yield pa.record_batch({"file": [name], "block": [r["block"]], "ids": [n], "ends": pa.array([ends], pa.list_(pa.int32()))})
+
+    return _stitched(ranges.mapInArrow(search, "file string, block long, ids long, ends array<int>"))
 
 
 def separator_scan(blocks: DataFrame, end_id: int, id_bytes: int = 4) -> DataFrame:
@@ -40,14 +106,16 @@ def separator_scan(blocks: DataFrame, end_id: int, id_bytes: int = 4) -> DataFra
 
     @F.arrow_udf("struct<ids: long, ends: array<int>>")
     def searched(content: pa.Array) -> pa.Array:
-        found = [np.frombuffer(x.as_buffer() if x.is_valid else b"", f"<u{id_bytes}") for x in content]
-        ends = [np.flatnonzero(ids == end_id).astype(np.int32) for ids in found]
-        places = np.concatenate([[0], np.cumsum([len(e) for e in ends])]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(places), pa.array(np.concatenate([*ends, np.zeros(0, np.int32)])))
-        return pa.StructArray.from_arrays([pa.array([len(i) for i in found], pa.int64()), lists], ["ids", "ends"])
+        found = [_ends(x.as_buffer() if x.is_valid else b"", end_id, id_bytes) for x in content]
+        return pa.array([{"ids": n, "ends": ends} for n, ends in found], pa.struct([("ids", pa.int64()), ("ends", pa.list_(pa.int32()))]))
 
     scanned = blocks.select("file", F.col("block").cast("long").alias("block"), searched(F.col("content").cast("binary")).alias("s"))
-    scanned = materialize(scanned.select("file", "block", F.expr(f"block div {_BLOCKS_PER_SPAN}").alias("span"), "s.ids", "s.ends"), "separators")
+    return _stitched(scanned.select("file", "block", "s.ids", "s.ends"))
+
+
+def _stitched(searched: DataFrame) -> DataFrame:
+    """Documents from ``file, block, ids, ends``: the number of ids and the places of end marks in each block."""
+    scanned = materialize(searched.withColumn("span", F.expr(f"block div {_BLOCKS_PER_SPAN}")), "separators")
     summary = scanned.select("file", "block", "span", "ids", F.size("ends").alias("marks"), F.when(F.size("ends") > 0, F.element_at("ends", -1)).alias("last"))
     in_span = Window.partitionBy("file", "span").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     spans_before = Window.partitionBy("file").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.llm.tables import with_few
 from rowtide.session import materialize
 
 ROWS_PER_BLOCK = 50_000
@@ -44,8 +45,8 @@ def shuffle_into_shards(rows: DataFrame, key: str, shards: int, seed: int = 17,
     """Add ``shard`` and ``slot``: a uniform shuffle into ``shards`` whose sizes differ by at most one.
 
     Slots count from 0 without gaps in each shard.  ``key`` should name each
-    row; rows that repeat a key are placed like any others.  The same rows,
-    shard count and seed give the same places.  An empty table gives an empty
+    row.  The same rows, shard count and seed then give the same places.  Rows that
+    repeat a key or have none are spread like any others, but by their place in the input.  An empty table gives an empty
     one; columns named ``shard`` or ``slot`` are replaced.
 
     Rows fall into blocks by a hash of the key.  The driver sees only the
@@ -58,20 +59,27 @@ def shuffle_into_shards(rows: DataFrame, key: str, shards: int, seed: int = 17,
     total = rows.count()
     blocks = max(1, -(-total // rows_per_block))
     parts = max(1, -(-total // (rows_per_block * shards)))
-    draw = lambda salt: F.xxhash64(F.lit(seed + salt), F.col(key))
+    repeated = rows.groupBy(F.col(key).alias("_key")).count().where("count > 1 and _key is not null").select("_key", F.lit(True).alias("_again"))
+    repeated = materialize(repeated, "repeated-keys")
+    again = F.col(key).isNull()
+    if not repeated.isEmpty():
+        rows, again = with_few(rows, repeated, F.col(key) == F.col("_key"), "left"), again | F.col("_again").isNotNull()
+    rows = rows.withColumn("_row", F.when(again, F.monotonically_increasing_id())).drop("_key", "_again")
+    rows = materialize(rows, "rows")  # so that each row keeps its number
+    draw = lambda salt: F.xxhash64(F.lit(seed + salt), F.col(key), F.col("_row"))
     rows = rows.withColumn("_block", F.pmod(draw(0), F.lit(blocks)))
     sizes = {r["_block"]: r["count"] for r in rows.groupBy("_block").count().collect()}
     order = sorted(sizes)
     targets = [total // shards + (s < total % shards) for s in range(shards)]
     ends = np.cumsum(communication_matrix([sizes[b] for b in order], targets, seed), axis=1)
     sends = spark.createDataFrame([(b, e) for b, e in zip(order, ends.tolist(), strict=True)], "_block long, _ends array<long>")
-    permuted = Window.partitionBy("_block").orderBy(draw(1), key)
+    permuted = Window.partitionBy("_block").orderBy(draw(1), key, "_row")
     dealt = rows.withColumn("_place", F.row_number().over(permuted)).join(sends, "_block")
     dealt = dealt.withColumn("shard", F.size(F.filter("_ends", lambda e: e < F.col("_place"))))
     dealt = materialize(dealt.drop("_block", "_place", "_ends").withColumn("_part", F.pmod(draw(2), F.lit(parts))), "dealt")
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     counts = dealt.groupBy("shard", "_part").count()
     starts = counts.select("shard", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
-    again = Window.partitionBy("shard", "_part").orderBy(draw(3), key)
+    again = Window.partitionBy("shard", "_part").orderBy(draw(3), key, "_row")
     placed = dealt.withColumn("_at", F.row_number().over(again)).join(starts, ["shard", "_part"])
-    return placed.withColumn("slot", F.col("_start") + F.col("_at") - 1).drop("_part", "_at", "_start")
+    return placed.withColumn("slot", F.col("_start") + F.col("_at") - 1).drop("_part", "_at", "_start", "_row")

@@ -6,7 +6,7 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import rowtide
@@ -43,7 +43,7 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def with_few(rows: DataFrame, few: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def with_few(rows: DataFrame, few: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join rows that carry texts with a written table of narrow rows, without moving texts if that table is small.
 
     It is broadcast up to BROADCAST_ROWS rows; a larger one is shuffled with the texts.
