@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.llm.suffixes import deep_shallow_sort
+from rowtide.llm.tables import settle
 from rowtide.llm.text import load8, utf8_slices
-from rowtide.session import materialize
 
 #: Bytes of the short string whose hash chooses an anchor.
 GRAM = 32
@@ -141,13 +141,13 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = 20
                 yield pa.RecordBatch.from_arrays([*own.columns, *[pa.array(found[f], pa.int64()) for f in fields]], ["id", "version", *fields])
 
     stretches = rows.mapInArrow(cut, f"id {kind}, version long, " + ", ".join(f"{f} long" for f in fields))
-    stretches = materialize(stretches, "stretches")
+    stretches = settle(stretches, "stretches")
     shared = stretches.groupBy("anchor").agg(F.count("*").alias("met")).where("met > 1").select("anchor")
-    shared = materialize(shared, "shared")  # a join of written tables can be split where an anchor is hot
-    met = materialize(stretches.join(shared, "anchor"), "met")
+    shared = settle(shared, "shared")  # a join of written tables can be split where an anchor is hot
+    met = settle(stretches.join(shared, "anchor"), "met")
     content = ["anchor", "one", "two"]
     one_of = F.min(F.struct("id", "first", "version", "strings", "place")).alias("one_of")
-    kinds = materialize(met.groupBy(content).agg(F.count("*").alias("same"), one_of), "kinds")
+    kinds = settle(met.groupBy(content).agg(F.count("*").alias("same"), one_of), "kinds")
     alike = met.join(kinds.where("same > 1").select(content), content, "left_semi")
     alike = alike.select("id", "version", F.col("first").alias("start"), (F.col("first") + F.col("strings") + length - 1).alias("end"))
 
@@ -160,7 +160,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = 20
     texts = rows.select("id", "version", F.encode("text", "UTF-8").alias("bytes")).join(wanted, own)
     pieces = texts.select("id", "version", "bytes", F.explode("stretches").alias("s"))
     piece = F.expr(f"substring(bytes, cast(s.first as int) + 1, cast(s.strings as int) + {length - 1})")
-    pieces = materialize(pieces.select("id", "version", "s.*", piece.alias("piece")), "pieces")
+    pieces = settle(pieces.select("id", "version", "s.*", piece.alias("piece")), "pieces")
     groups = max(1, -(-pieces.count() // SUFFIXES_PER_TASK))
     spans = f"id {kind}, version long, start long, end long"
     few = pieces.where(F.col("kinds") <= per_anchor).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("group"))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.components import relabel
 from rowtide.llm.text import mix, shingle_hashes, utf8_slices, word_hashes
-from rowtide.llm.tables import with_few
-from rowtide.session import materialize
+from rowtide.llm.tables import settle, with_few
 
 WORDS = 5
 PERCENT = 80
@@ -106,7 +105,7 @@ def _sets_of(rows: DataFrame, ids: DataFrame, kind: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(found)), lists], ["id", "shingles"])
 
     wanted = with_few(rows, ids, "id", "left_semi")
-    return materialize(wanted.mapInArrow(collect, f"id {kind}, shingles array<long>"), "shingles")
+    return settle(wanted.mapInArrow(collect, f"id {kind}, shingles array<long>"), "shingles")
 
 
 def _similar(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -138,13 +137,13 @@ def _may_link(words: int = MARKS) -> str:
 def _verified(pairs: DataFrame, described: DataFrame, rows: DataFrame, kind: str) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     sized = pairs.withColumnsRenamed({"a": "id_a", "b": "id_b"}).join(_marked(described, "_a"), "id_a").join(_marked(described, "_b"), "id_b")
-    likely = materialize(sized.where(_may_link()).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "likely")
-    ids = materialize(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "ids")
+    likely = settle(sized.where(_may_link()).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")), "likely")
+    ids = settle(likely.select(F.col("a").alias("id")).union(likely.select("b")).distinct(), "ids")
     sets = _sets_of(rows, ids, kind)
     of = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"of_{side}"))
     joined = likely.join(of("a"), "a").join(of("b"), "b")
     similar = F.arrow_udf(_similar, "boolean")
-    return materialize(joined.where(similar("of_a", "of_b")).select("a", "b"), "verified")
+    return settle(joined.where(similar("of_a", "of_b")).select("a", "b"), "verified")
 
 
 def _through_leaders(entries: DataFrame, turn: int) -> DataFrame:
@@ -190,12 +189,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    described = materialize(_described(rows, shingle_counts(rows), kind), "sets")
+    described = settle(_described(rows, shingle_counts(rows), kind), "sets")
     filled = described.where("n > 0")
     classes = filled.groupBy("n", "one", "two").agg(F.min("id").alias("class"), F.first("ahead").alias("ahead"))
-    classes = materialize(classes, "classes")
+    classes = settle(classes, "classes")
     groups = classes.groupBy("n", "ahead").agg(F.min("class").alias("group"), F.count("*").alias("classes"))
-    members = materialize(classes.join(groups, ["n", "ahead"]).select("class", "group", "n", "classes"), "groups")
+    members = settle(classes.join(groups, ["n", "ahead"]).select("class", "group", "n", "classes"), "groups")
 
     leaders = members.groupBy(F.col("group").alias("id")).agg(F.max("classes").alias("classes")).hint("shuffle_hash")
     tokens = filled.join(leaders, "id").select("id", "n", "classes", F.posexplode("prefix").alias("place", "token"))
@@ -203,24 +202,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sized = tokens.withColumn("smaller", F.lag("n").over(by_size)).withColumn("larger", F.lead("n").over(by_size))
     fits = f"100 * smaller >= {PERCENT} * n or {PERCENT} * (larger + n) <= (100 + {PERCENT}) * (n - place)"
     wanted = sized.where(f"{fits} or (classes > 2 and place = 0)")
-    entries = materialize(wanted.select("token", "id", "n", "place"), "entries")
+    entries = settle(wanted.select("token", "id", "n", "place"), "entries")
     inside = members.where("classes > 1")
     verified = lambda pairs: _verified(pairs, described.dropDuplicates(["id"]), rows, kind)
     nodes = entries.select(F.col("id").alias("node")).union(members.join(entries, members["group"] == entries["id"], "left_semi").select("class"))
     nodes = nodes.union(inside.select("class"))
-    labels = materialize(nodes.distinct().withColumn("label", F.col("node")), "labels")
+    labels = settle(nodes.distinct().withColumn("label", F.col("node")), "labels")
 
     pairs = _through_leaders(entries, 0).union(inside.where("class <> group").select("group", "class"))
     labels = relabel(labels, verified(pairs))
     grouped = members.select(F.col("group").alias("id"), "class")
-    apart = materialize(entries.join(grouped, "id").select("token", F.col("class").alias("id"), "n", "place"), "members")
+    apart = settle(entries.join(grouped, "id").select("token", F.col("class").alias("id"), "n", "place"), "members")
     turn, joining = 1, True
     while True:
         named = apart.select("token", "id", "n", "place").join(labels.withColumnRenamed("node", "id"), "id")
         parts = named.groupBy("token", "label").agg(F.count("*").alias("rows"))
         mixed = parts.groupBy("token").agg(F.count("*").alias("labels"), F.sum("rows").alias("all"), F.sum(F.col("rows") ** 2).alias("own"))
         mixed = mixed.where("labels > 1").withColumn("pairs", (F.col("all") ** 2 - F.col("own")) / 2)
-        apart = materialize(named.join(mixed.select("token", "pairs", "all"), "token"), "members")
+        apart = settle(named.join(mixed.select("token", "pairs", "all"), "token"), "members")
         left, pairs, before = apart.agg(F.count("*"), F.sum(F.col("pairs") / F.col("all")), F.countDistinct("label")).first()
         if not left:
             break

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import rowtide
-from rowtide.session import table_path
+from rowtide.session import materialize, table_path
 
 #: Narrow rows that may be broadcast, some 16 MB.
 BROADCAST_ROWS = 500_000
@@ -43,6 +43,17 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def settle(df: DataFrame, name: str) -> DataFrame:
+    """Write a step's rows and read them back, as ``materialize`` does, and let go of the shuffle files behind them.
+
+    Spark deletes shuffle files that no plan refers to once the JVM of its driver
+    collects garbage.  Where that has little to do, files of many steps would pile up first.
+    """
+    written = materialize(df, name)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return written
+
+
 def with_few(rows: DataFrame, few: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join rows that carry texts with a written table of narrow rows, without moving texts if that table is small.
 
