@@ -44,6 +44,23 @@ def state_as_of(changes: DataFrame, as_of: datetime) -> DataFrame:
     return current_state(changes.where(F.col("commit_ts") <= utc_literal(as_of)))
 
 
+def net_changes(changes: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The rows that differ between two moments, with their images then and now.
+
+    ``change`` is ``insert``, ``update`` or ``delete``; ``before`` and ``after`` are null where
+    the row is absent.  Both states come from one pass over the log.  Images are
+    equal when they have the same members with the same text; a null member is
+    not an absent one.
+    """
+    known = lambda moment: F.max_by(F.struct("op", "after"), F.when(F.col("commit_ts") <= utc_literal(moment), position()))
+    image = lambda last: F.when(F.col(last)["op"] != "d", F.col(last)["after"])
+    states = changes.groupBy(*NATURAL_KEY).agg(known(start).alias("_old"), known(end).alias("_new"))
+    states = states.select(*NATURAL_KEY, image("_old").alias("before"), image("_new").alias("after"))
+    members = lambda name: F.array_sort(F.map_entries(name))
+    change = F.when(F.col("before").isNull(), "insert").when(F.col("after").isNull(), "delete").otherwise("update")
+    return states.where(~members("before").eqNullSafe(members("after"))).select(*NATURAL_KEY, change.alias("change"), "before", "after")
+
+
 def key_lifecycles(changes: DataFrame) -> DataFrame:
     """Per natural key: first op, first and last commit, counts, deleted flag."""
     pos = position()

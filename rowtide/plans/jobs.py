@@ -18,7 +18,7 @@ from rowtide.functions.convert import (
 from rowtide.operators import state as st
 from rowtide.operators.rows import JOB_COLUMNS, typed_job_columns
 from rowtide.operators.sequence import sequence
-from rowtide.plans.common import CURRENT_STATE_SQL, DECODED_RECORDS_SQL, decoded, distinct_table_changes, iso_sql
+from rowtide.plans.common import CURRENT_STATE_SQL, DECODED_RECORDS_SQL, decoded, distinct_table_changes, iso_sql, table_changes
 from rowtide.plans.state import PERIOD_END, PERIOD_START
 from rowtide.session import materialize
 
@@ -79,6 +79,25 @@ def dag_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.join(medians, day, "left").select(*day, "jobs", "succeeded", "failed", (F.col("median") / 1e6).alias("median_s"), "max_s")
 
 
+def scheduler_outages(spark: SparkSession, tables_dir: str, limit_s: int = 1800) -> DataFrame:
+    """Periods of more than ``limit_s`` seconds in which no job scheduler gave a heartbeat.
+
+    Heartbeats follow each other in time across all schedulers.  Neighbours are
+    found inside each hour first, then between the hours' first and last ones, so
+    that only one row an hour has to pass through a single task.
+    """
+    image = F.col("after")
+    beat = F.coalesce(iso_timestamp(image["latest_heartbeat"]), epoch_millis_timestamp(image["latest_heartbeat"]))
+    beats = table_changes(spark, tables_dir, JOB_TABLE).where(image["job_type"] == "SchedulerJob").select(beat.alias("beat"))
+    beats = beats.where("beat is not null").distinct().withColumn("hour", F.date_trunc("hour", "beat"))
+    beats = materialize(beats, "heartbeats")
+    inside = beats.select(F.lag("beat").over(Window.partitionBy("hour").orderBy("beat")).alias("outage_start"), F.col("beat").alias("outage_end"))
+    hours = beats.groupBy("hour").agg(F.min("beat").alias("first"), F.max("beat").alias("last"))
+    between = hours.select(F.lag("last").over(Window.orderBy("hour")).alias("outage_start"), F.col("first").alias("outage_end"))
+    silent = (F.unix_micros("outage_end") - F.unix_micros("outage_start")) / 1e6
+    return inside.union(between).withColumn("silent_s", silent).where(F.col("silent_s") > limit_s)
+
+
 def zombie_jobs(spark: SparkSession, tables_dir: str, as_of: datetime = datetime(2024, 5, 31),
                 limit_s: int = 300) -> DataFrame:
     """Jobs still shown running whose heartbeat stopped long before ``as_of``."""
@@ -302,3 +321,18 @@ FROM _hours LEFT JOIN _jobs ON _jobs.s IS NOT NULL AND _jobs.e > _jobs.s
   AND _jobs.s < hour + INTERVAL 1 HOUR AND _jobs.e > hour
 GROUP BY hour
 """
+
+_HEARTBEAT = "(envelope ->> '$.after.latest_heartbeat')"
+
+#: Reference SQL (DuckDB): half-hours and longer without a scheduler's heartbeat.
+SCHEDULER_OUTAGES_SQL = DECODED_RECORDS_SQL + f"""
+, _beats AS (
+  SELECT DISTINCT coalesce({iso_sql(_HEARTBEAT)}, make_timestamp(TRY_CAST({_HEARTBEAT} AS BIGINT) * 1000)) AS beat
+  FROM changes WHERE table_name = 'ops.job' AND envelope ->> '$.after.job_type' = 'SchedulerJob'
+)
+SELECT * FROM (
+  SELECT lag(beat) OVER (ORDER BY beat) AS outage_start, beat AS outage_end,
+         (epoch_us(beat) - epoch_us(lag(beat) OVER (ORDER BY beat))) / 1e6 AS silent_s
+  FROM _beats WHERE beat IS NOT NULL)
+WHERE silent_s > 1800
+"""
