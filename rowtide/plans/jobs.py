@@ -33,7 +33,8 @@ def typed_job_state(state: DataFrame) -> DataFrame:
 
 
 def current_jobs(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
-    d = distinct_table_changes(spark, tables_dir, JOB_TABLE)
+    """Current job rows; copies of a change have the same image, so they need not be told apart."""
+    d = table_changes(spark, tables_dir, JOB_TABLE)
     state = st.state_as_of(d, as_of) if as_of else st.current_state(d)
     return typed_job_state(state)
 
@@ -187,7 +188,8 @@ def predict_job_failure(spark: SparkSession, tables_dir: str,
     word of ``dag_id``; raw ids are too many and too rare to learn from),
     job type, host, executor class, and the UTC hour and weekday of the
     start.  A logistic regression over one-hot features is fitted with
-    Spark ML, which trains with distributed gradient aggregation.
+    Spark ML, which trains with distributed gradient aggregation.  Fitting
+    reads the jobs several times, so they are written once, without their log.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -206,13 +208,13 @@ def predict_job_failure(spark: SparkSession, tables_dir: str,
         (F.col("state") == "failed").alias("label"),
     )
     cats = ["dag", "jtype", "host", "executor", "hr", "wd"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in cats]
+    stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats],
                                 handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in cats], outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="y", regParam=0.05,
                                      elasticNetParam=0.0, maxIter=50))
-    data = jobs.select("*", F.col("label").cast("double").alias("y"))
+    data = materialize(jobs.select("*", F.col("label").cast("double").alias("y")), "finished-jobs")
     train = data.where(F.col("start_date") < utc_literal(split))
     test = data.where(F.col("start_date") >= utc_literal(split))
     model = Pipeline(stages=stages).fit(train)
