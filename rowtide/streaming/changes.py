@@ -231,7 +231,8 @@ def quarantine_stream(messages: DataFrame, quarantine: str, decoded_out: str, ch
     A record is quarantined when its value is present and its bytes are not
     valid UTF-8 (``bad_utf8``) or it holds no JSON object (``not_json``).
     Tombstones and schema-change records pass through.  Both tables are
-    written from one ``foreachBatch`` over the same decoded batch.
+    written from one ``foreachBatch``.  Each reads the batch's records anew:
+    decoded ones take many times the space of the files that they come from.
     """
     from rowtide.operators.envelope import decode_messages
 
@@ -242,15 +243,11 @@ def quarantine_stream(messages: DataFrame, quarantine: str, decoded_out: str, ch
     marked = decode_messages(messages).select("*", reason.alias("reason"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.where(F.col("reason").isNotNull()).select(
-                "topic", "partition", "offset", "value", "reason"
-            ).write.mode("errorifexists").parquet(vt.attempt_path(quarantine, batch_id))
-            batch.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(
-                vt.attempt_path(decoded_out, batch_id))
-        finally:
-            batch.unpersist()
+        batch.where(F.col("reason").isNotNull()).select(
+            "topic", "partition", "offset", "value", "reason"
+        ).write.mode("errorifexists").parquet(vt.attempt_path(quarantine, batch_id))
+        batch.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(
+            vt.attempt_path(decoded_out, batch_id))
 
     q = (marked.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

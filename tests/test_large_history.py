@@ -2,9 +2,10 @@
 
 import os
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.plans import common, jobs
+from rowtide.plans import common, jobs, streams
 from tests.messages import envelope, frame, record
 
 
@@ -33,3 +34,14 @@ def test_failure_model_reads_the_log_once(spark, tmp_path, monkeypatch):
     assert sorted(r.id for r in scored) == list(range(40, 60))
     assert all(r.label == (r.id % 3 == 0) and (r.p_failed > 0.5) == r.label for r in scored)
     assert read.value == 61
+
+
+def test_quarantine_keeps_no_decoded_batch_in_memory(spark, tmp_path, monkeypatch):
+    values = [envelope("c", {"id": 1}), b"{broken", b"\xff{}", None]
+    tables = save(spark, tmp_path, [record(v, offset=i) for i, v in enumerate(values)])
+    held = []
+    for frames in (DataFrame, *DataFrame.__subclasses__()):
+        monkeypatch.setattr(frames, "persist", lambda self, *level: held.append(self) or self)
+    got = streams.quarantine_corrupt_messages(spark, tables).collect()
+    assert sorted((r.offset, bytes(r.value), r.reason) for r in got) == [(1, b"{broken", "not_json"), (2, b"\xff{}", "bad_utf8")]
+    assert not held
