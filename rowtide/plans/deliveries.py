@@ -17,6 +17,8 @@ from rowtide.streaming.landing import StopSignal, job_rows, land_changes, read_l
 #: Records in one file of a backlog, and files that one batch takes.
 RECORDS_PER_FILE = 250_000
 FILES_PER_BATCH = 8
+#: Fewest records for which a day's delivery gets one more file.
+LEAST_RECORDS_PER_FILE = 2_000
 
 
 def job_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +102,10 @@ def resume_job_landing(spark: SparkSession, tables_dir: str, split: datetime = d
 
 
 def backfill_by_day(spark: SparkSession, tables_dir: str, first: date = date(2024, 1, 1), last: date = date(2024, 5, 31)) -> DataFrame:
-    """Land the job topic's history in one bounded run for each UTC day, all with one checkpoint."""
+    """Land the job topic's history in one bounded run for each UTC day, all with one checkpoint.
+
+    A large day comes in as many files as there are cores, so that all of them decode it.
+    """
     pin_utc(spark)
     root = new_work_dir(spark, "backfill")
     inbox, output, checkpoint = f"{root}/inbox", f"{root}/data", f"{root}/checkpoint"
@@ -109,7 +114,11 @@ def backfill_by_day(spark: SparkSession, tables_dir: str, first: date = date(202
         raise ValueError("records outside the backfill range")
     topic.write.partitionBy("day").parquet(f"{root}/days")
     days = spark.read.schema(f"{MESSAGE_SCHEMA}, day date").parquet(f"{root}/days")
+    records = {r["day"]: r["count"] for r in days.groupBy("day").count().collect()}
+    cores = spark.sparkContext.defaultParallelism
     for k in range((last - first).days + 1):
-        deliver_messages(days.where(F.col("day") == F.lit(first + timedelta(days=k))), inbox)
-        land_changes(read_topic_stream(spark, inbox), output, checkpoint)
+        day = first + timedelta(days=k)
+        per_file = max(LEAST_RECORDS_PER_FILE, -(-records.get(day, 0) // cores))
+        deliver_messages(days.where(F.col("day") == F.lit(day)), inbox, per_file)
+        land_changes(read_topic_stream(spark, inbox), output, checkpoint, writers_per_partition=1)
     return read_landed(spark, output)

@@ -1,12 +1,14 @@
 """Queries over long histories: work is done once, spread over the cores, and not held in memory.  All records are made up for the test."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.plans import common, jobs, streams
-from tests.messages import envelope, frame, record
+from rowtide.operators.rows import PARTITION_COLUMNS
+from rowtide.plans import common, deliveries, jobs, streams
+from tests.messages import T0, envelope, frame, record
 
 
 def job(i, day):
@@ -45,3 +47,14 @@ def test_quarantine_keeps_no_decoded_batch_in_memory(spark, tmp_path, monkeypatc
     got = streams.quarantine_corrupt_messages(spark, tables).collect()
     assert sorted((r.offset, bytes(r.value), r.reason) for r in got) == [(1, b"{broken", "not_json"), (2, b"\xff{}", "bad_utf8")]
     assert not held
+
+
+def test_a_large_day_is_decoded_by_several_tasks(spark, tmp_path, monkeypatch):
+    day, records = T0.date(), 3 * deliveries.LEAST_RECORDS_PER_FILE
+    tables = save(spark, tmp_path, [record(envelope("c", job(i, "03-05")), offset=i, ts=T0 + dt.timedelta(seconds=i)) for i in range(records)])
+    monkeypatch.setattr(deliveries, "new_work_dir", lambda spark, name: f"{tmp_path}/{name}")
+    landed = deliveries.backfill_by_day(spark, tables, day, day + dt.timedelta(days=1))
+    assert sorted(r.id for r in landed.select("id").collect()) == list(range(records))
+    assert spark.read.parquet(f"{tmp_path}/backfill/inbox").select(F.input_file_name()).distinct().count() >= min(3, spark.sparkContext.defaultParallelism)
+    files = landed.select(*PARTITION_COLUMNS, F.input_file_name().alias("file")).distinct()
+    assert {r["count"] for r in files.groupBy(PARTITION_COLUMNS).count().collect()} == {1}
